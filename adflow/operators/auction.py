@@ -77,19 +77,24 @@ def level(rules: Sequence[Rule], o=CANDIDATE) -> Column:
 
 
 def tie_hash(seed: int, key: Column, creative_id: Column) -> Column:
-    """Seeded hash that orders tied offers; stable across retries and repartitioning."""
-    return F.xxhash64(F.lit(seed), key, creative_id)
+    """Seeded 28-bit hash of (request key, creative) that orders tied offers.
+
+    It is the first seven hex digits of md5('{seed}|{key}|{creative_id}'): stable across task
+    retries and repartitioning, and reproducible outside Spark.
+    """
+    text = F.concat_ws("|", F.lit(str(seed)), key.cast("string"), creative_id)
+    return F.conv(F.substring(F.md5(text), 1, 7), 16, 10).cast("bigint")
 
 
 # Bits of the tie hash kept below the bid in the selection key. Bids are decimal(10,4), so the
-# bid in ten-thousandths fits in 34 bits and the key in a signed 64-bit integer.
-_TIE_BITS = 29
+# bid in ten-thousandths fits in 35 bits and the key in a signed 64-bit integer.
+_TIE_BITS = 28
 
 
 def selection_key(bid: Column, tie: Column) -> Column:
     """One long that orders candidates by bid, then by the tie hash."""
     units = F.round(bid * F.lit(10_000)).cast("bigint")
-    return units * F.lit(1 << _TIE_BITS) + F.pmod(tie, F.lit(1 << _TIE_BITS))
+    return units * F.lit(1 << _TIE_BITS) + tie
 
 
 def with_offer_index(offers: DataFrame) -> DataFrame:
@@ -224,10 +229,11 @@ def apply_rules(
     One row per request with a survivor count per stage (``stage_counts``: stage name to
     survivors, 'initial' first), the first stage that emptied the list, its outcome and code,
     and the winner. Stages past the third give NO_FILL_OTHER with code 0; a rule without a
-    name is called 'stage-N' by its position N.
+    name takes the standard name of its position, or 'stage-N' from position 3 on (selection
+    always runs last).
     """
     decided = decide(contexts, offers, rules, seed)
-    names = ["initial"] + [name or stage_name(i, STAGE_NAMES) for i, (name, _) in enumerate(rules)]
+    names = ["initial"] + [name or stage_name(i, STAGE_NAMES[:3]) for i, (name, _) in enumerate(rules)]
     outcome, nbr = classify_outcome(F.col("first_empty"))
     name_arr = F.array(*[F.lit(x) for x in names])
     return decided.select(

@@ -1,4 +1,5 @@
 -- Decisions without frequency state, stated directly over the landed tables (DuckDB).
+-- Ties at the top bid go to the highest 28-bit md5 prefix of '42|{log_id}|{creative_id}'.
 WITH lines AS (
     SELECT DISTINCT ON (log_id) log_id, received_ms, body FROM bid_log
 ), parsed AS (
@@ -36,6 +37,9 @@ WITH lines AS (
     FROM req r JOIN offers o ON o.width = r.w AND o.height = r.h
 ), counts AS (
     SELECT log_id,
+           arg_max(creative_id, CAST(round(bid_price * 10000) AS BIGINT) * 268435456
+                   + CAST(('0x' || substr(md5(concat_ws('|', '42', CAST(log_id AS VARCHAR), creative_id)), 1, 7)) AS BIGINT))
+               FILTER (WHERE k1 AND k2 AND k3) AS winner_creative_id,
            count(*) AS n0,
            count(*) FILTER (WHERE k1) AS n1,
            count(*) FILTER (WHERE k1 AND k2) AS n2,
@@ -49,9 +53,10 @@ SELECT r.log_id, r.request_id, r.user_id, r.ts_millis,
             WHEN c.n3 = 0 THEN 'NO_FILL_FLOOR' ELSE 'FILLED' END AS outcome,
        CASE WHEN coalesce(c.n0, 0) = 0 THEN 200 WHEN c.n1 = 0 THEN 201
             WHEN c.n2 = 0 THEN 202 WHEN c.n3 = 0 THEN 203 END AS nbr,
-       c.top AS winner_price,
+       w.campaign_id AS winner_campaign_id, c.winner_creative_id, c.top AS winner_price,
        CAST(coalesce(c.n0, 0) AS INT) AS candidates_initial,
        CAST(coalesce(c.n1, 0) AS INT) AS candidates_after_blocking,
        CAST(coalesce(c.n2, 0) AS INT) AS candidates_after_freq_compsep,
        CAST(coalesce(c.n3, 0) AS INT) AS candidates_after_floor
 FROM req r LEFT JOIN counts c USING (log_id)
+LEFT JOIN (SELECT DISTINCT creative_id, campaign_id FROM offers) w ON w.creative_id = c.winner_creative_id

@@ -61,7 +61,7 @@ def in_list(arr: str | Column, value: str | Column) -> Column:
 
 def label(labels: str | Column, key: str) -> Column:
     """Value of one key in an array<struct<key, value>> label list, null if absent."""
-    return F.element_at(F.filter(col(labels), lambda kv: kv["key"] == F.lit(key)), 1)["value"]
+    return F.try_element_at(F.filter(col(labels), lambda kv: kv["key"] == F.lit(key)), F.lit(1))["value"]
 
 
 def _decimal_digit_tables() -> tuple[str, str]:

@@ -130,13 +130,25 @@ def decide(
     after each rule, cumulative), ``first_empty`` (index into survivors of the first zero, null
     if the auction filled) and the winner's offer columns prefixed ``winner_``.
     """
-    preds = [r for _, r in rules]
-    n = len(preds)
     indexed = with_offer_index(offers)
-    cand = candidate_rows(contexts, indexed).withColumn(
-        "_lv", F.when(F.col("offer_idx").isNotNull(), level(preds))
-    )
+    cand = candidate_rows(contexts, indexed)
     ctx_cols = [c for c in contexts.columns if c != key]
+    return decide_candidates(cand, indexed, ctx_cols, rules, seed, key)
+
+
+def decide_candidates(
+    cand: DataFrame,
+    indexed_offers: DataFrame,
+    ctx_cols: Sequence[str],
+    rules: Sequence[tuple[str, Rule]],
+    seed: int,
+    key: str = "log_id",
+) -> DataFrame:
+    """Aggregate candidate rows (one per request and offer, or one with null ``offer_idx`` for
+    a request without offers) into decisions; see ``decide``."""
+    preds = [r for _, r in rules]
+    n = len(preds)
+    cand = cand.withColumn("_lv", F.when(F.col("offer_idx").isNotNull(), level(preds)))
     key_col = selection_key(F.col("bid_price"), tie_hash(seed, F.col(key), F.col("creative_id")))
     aggs = [F.first(c).alias(c) for c in ctx_cols] + [F.count("offer_idx").alias("_n0")]
     aggs += [F.count_if(F.col("_lv") >= F.lit(k)).alias(f"_n{k}") for k in range(1, n + 1)]
@@ -149,7 +161,9 @@ def decide(
         first_empty = F.when(F.col("survivors")[k] == 0, F.lit(k)).otherwise(first_empty)
     decided = decided.withColumn("first_empty", first_empty)
     win = checked_broadcast(
-        indexed.select([F.col("offer_idx").alias("_win")] + [F.col(c).alias(f"winner_{c}") for c in OFFER_COLUMNS]),
+        indexed_offers.select(
+            [F.col("offer_idx").alias("_win")] + [F.col(c).alias(f"winner_{c}") for c in OFFER_COLUMNS]
+        ),
         MAX_BROADCAST_OFFERS,
     )
     return decided.join(win, "_win", "left").drop("_win")

@@ -159,3 +159,31 @@ def competitive_separation_filter(spark: SparkSession, data_dir: str) -> DataFra
     c = c.filter(A.blocking_rule(A.CANDIDATE))
     recent = F.coalesce(F.array_contains("recent_categories", F.col("category")), F.lit(False))
     return c.select("log_id", "creative_id", "category", recent.alias("recent"), (~recent).alias("kept"))
+
+
+def _as_of_decisions(spark: SparkSession, data_dir: str, mode: str) -> DataFrame:
+    from adflow.operators import asof as ASOF
+
+    ctx = R.valid_requests(requests(spark, data_dir))
+    indexed = A.with_offer_index(offers(spark, data_dir))
+    cand = A.candidate_rows(ctx, indexed)
+    windows = write_table(_batch_windows(spark, data_dir), new_path(spark, "window_counts"))
+    cand = ASOF.with_state_as_of(cand, windows, DEFAULT_POLICY, mode)
+    rules = [("blocking", A.blocking_rule), ("freq+compsep", ASOF.asof_frequency_rule), ("floor", A.floor_rule)]
+    ctx_cols = [c for c in ctx.columns if c != "log_id"]
+    d = A.with_decision_columns(A.decide_candidates(cand, indexed, ctx_cols, rules, DEFAULT_POLICY.seed))
+    return d.select(
+        "log_id", "user_id", "outcome", "nbr", "winner_campaign_id", "winner_price",
+        "candidates_initial", "candidates_after_blocking", "candidates_after_freq_compsep", "candidates_after_floor",
+    )
+
+
+def state_as_of_auction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decide each logged request with the state visible at its receive time, built from the
+    impression log (history relative to the user's latest visible win)."""
+    return _as_of_decisions(spark, data_dir, "last_write")
+
+
+def state_as_of_auction_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As ``state_as_of_auction`` with recent categories over a sliding hour."""
+    return _as_of_decisions(spark, data_dir, "sliding")

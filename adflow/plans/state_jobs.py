@@ -187,3 +187,26 @@ def state_as_of_auction(spark: SparkSession, data_dir: str) -> DataFrame:
 def state_as_of_auction_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
     """As ``state_as_of_auction`` with recent categories over a sliding hour."""
     return _as_of_decisions(spark, data_dir, "sliding")
+
+
+def stream_auction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decide the bid log read as a stream with the dump's state, once per log_id."""
+    from adflow.streaming.auction_stream import run_auction_stream
+
+    log = read_table(spark, data_dir, "bid_log")
+    stream = topic_stream(spark, log.schema, table_glob(data_dir, "bid_log"))
+    root = new_path(spark, "auction_stream")
+    sink = run_auction_stream(stream, root, f"{root}/_checkpoint", offers(spark, data_dir), dump_state(spark, data_dir))
+    return sink.decisions(spark).select(
+        "log_id", "request_id", "user_id", "ts_millis", "outcome", "nbr", "winner_campaign_id", "winner_price",
+        "candidates_initial", "candidates_after_blocking", "candidates_after_freq_compsep", "candidates_after_floor",
+    )
+
+
+def closed_loop_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decide each user's logged requests in time order, every win capping and separating
+    that user's later requests once its window is visible."""
+    from adflow.operators.allocation import closed_loop_allocation as allocate
+
+    ctx = R.valid_requests(requests(spark, data_dir))
+    return allocate(ctx, offers(spark, data_dir), DEFAULT_POLICY)

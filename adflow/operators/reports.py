@@ -35,12 +35,14 @@ def outcome_summary(decisions: DataFrame, rejected: DataFrame) -> DataFrame:
     return out.withColumn("fill_rate", F.col("filled") / F.col("requests"))
 
 
+# Stage, the count a result event must have for the auction to have reached it, and the count
+# of survivors after it (selection keeps exactly one).
 STAGES = [
-    ("initial", F.lit(True), "candidates_initial"),
-    ("blocking", F.col("candidates_initial") > 0, "candidates_after_blocking"),
-    ("freq+compsep", F.col("candidates_after_blocking") > 0, "candidates_after_freq_compsep"),
-    ("floor", F.col("candidates_after_freq_compsep") > 0, "candidates_after_floor"),
-    ("selection", F.col("candidates_after_floor") > 0, None),
+    ("initial", None, "candidates_initial"),
+    ("blocking", "candidates_initial", "candidates_after_blocking"),
+    ("freq+compsep", "candidates_after_blocking", "candidates_after_freq_compsep"),
+    ("floor", "candidates_after_freq_compsep", "candidates_after_floor"),
+    ("selection", "candidates_after_floor", None),
 ]
 
 
@@ -49,8 +51,9 @@ def stage_survival(events: DataFrame) -> DataFrame:
     events that reached a stage count toward it."""
     ev = distinct_results(events)
     parts = []
-    for name, reached, surv in STAGES:
+    for name, before, surv in STAGES:
         survivors = F.lit(1) if surv is None else F.col(surv)
+        reached = F.lit(True) if before is None else F.col(before) > 0
         parts.append(
             ev.filter(reached).select(F.lit(name).alias("stage"), survivors.cast("int").alias("s"))
         )

@@ -189,8 +189,12 @@ def user_state(
     return cmap.join(cats_by_user, "user_id", "full")
 
 
-EMPTY_COUNTS = F.create_map().cast("map<string,int>")
-EMPTY_CATEGORIES = F.array().cast("array<string>")
+def _empty_counts():
+    return F.create_map().cast("map<string,int>")
+
+
+def _empty_categories():
+    return F.array().cast("array<string>")
 
 
 def attach_user_state(requests: DataFrame, state: DataFrame | None) -> DataFrame:
@@ -201,17 +205,17 @@ def attach_user_state(requests: DataFrame, state: DataFrame | None) -> DataFrame
     stored state gets empty values.
     """
     if state is None:
-        return requests.withColumn("freq_counts", EMPTY_COUNTS).withColumn(
-            "recent_categories", EMPTY_CATEGORIES
+        return requests.withColumn("freq_counts", _empty_counts()).withColumn(
+            "recent_categories", _empty_categories()
         ).withColumn("state_available", F.lit(False))
     s = checked_broadcast(state, MAX_BROADCAST_ROWS).withColumnRenamed("user_id", "_su")
     joined = requests.join(s, (requests.user_id == s._su) & (requests.user_id != F.lit("")), "left").drop("_su")
     usable = F.col("user_id") != F.lit("")
     return (
-        joined.withColumn("freq_counts", F.when(usable, F.coalesce("freq_counts", EMPTY_COUNTS)).otherwise(EMPTY_COUNTS))
+        joined.withColumn("freq_counts", F.when(usable, F.coalesce("freq_counts", _empty_counts())).otherwise(_empty_counts()))
         .withColumn(
             "recent_categories",
-            F.when(usable, F.coalesce("recent_categories", EMPTY_CATEGORIES)).otherwise(EMPTY_CATEGORIES),
+            F.when(usable, F.coalesce("recent_categories", _empty_categories())).otherwise(_empty_categories()),
         )
         .withColumn("state_available", usable)
     )

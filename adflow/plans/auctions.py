@@ -9,14 +9,12 @@ from adflow.config import DEFAULT_POLICY
 from adflow.operators import auction as A
 from adflow.operators import requests as R
 from adflow.plans.common import inventory_tables, offers, requests
-from adflow.schemas import AUCTION_RESULT_AVRO_SCHEMA, DECISION_COLUMNS, IMPRESSION_AVRO_SCHEMA
+from adflow.schemas import DECISION_COLUMNS, IMPRESSION_AVRO_SCHEMA
 from adflow.session import new_path, write_table
 from adflow.sources import bid_requests as BR
-from adflow.sources.avro_events import AVRO_FORMAT
+from adflow.sources.avro_events import AVRO_FORMAT, read_events, write_events
 from adflow.sources.tables import read_table
 
-AVRO_OPTIONS_RESULT = {"avroSchema": AUCTION_RESULT_AVRO_SCHEMA}
-AVRO_OPTIONS_IMPRESSION = {"avroSchema": IMPRESSION_AVRO_SCHEMA}
 
 
 def bid_request_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,26 +81,28 @@ def auction_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(out, new_path(spark, "auction_decisions"))
 
 
+def _partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def auction_result_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Result events of every decision, written as Avro partitioned by user id."""
+    """Result events of every decision, written as Avro in the result schema and
+    hash-partitioned by user id (each user's events in one file, as a keyed topic keeps them)."""
     events = A.auction_result_events(decisions(spark, data_dir))
     path = new_path(spark, "auction_results")
-    events.repartition("user_id").write.format(AVRO_FORMAT).options(**AVRO_OPTIONS_RESULT).partitionBy(
-        "user_id"
-    ).save(path)
-    back = spark.read.format(AVRO_FORMAT).options(**AVRO_OPTIONS_RESULT).load(path)
-    return back.select(*[c for c in events.columns])
+    keyed = events.repartition(_partitions(spark), "user_id").sortWithinPartitions("user_id", "ts_millis")
+    write_events(keyed, path, "auction_results")
+    return read_events(spark, path, "auction_results").select(*events.columns)
 
 
 def impression_events_emit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Impression events of every fill, written as Avro partitioned by user id."""
+    """Impression events of every fill, written as Avro hash-partitioned by user id."""
     imps = A.impression_events(decisions(spark, data_dir))
     path = new_path(spark, "impression_events")
-    imps.repartition("user_id").write.format(AVRO_FORMAT).option(
-        "avroSchema", _impression_with_log_id_schema()
-    ).partitionBy("user_id").save(path)
-    back = spark.read.format(AVRO_FORMAT).option("avroSchema", _impression_with_log_id_schema()).load(path)
-    return back.select(*imps.columns)
+    schema = _impression_with_log_id_schema()
+    keyed = imps.repartition(_partitions(spark), "user_id").sortWithinPartitions("user_id", "ts_millis")
+    keyed.write.format(AVRO_FORMAT).option("avroSchema", schema).save(path)
+    return spark.read.format(AVRO_FORMAT).option("avroSchema", schema).load(path).select(*imps.columns)
 
 
 def _impression_with_log_id_schema() -> str:

@@ -18,13 +18,12 @@ from adflow.sources.tables import read_table
 
 
 def bid_request_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse the bid log, write valid requests (nested, defaults filled) and the quarantine of
-    rejected lines, and return one validity row per log line."""
-    bid_log = read_table(spark, data_dir, "bid_log")
-    parsed = BR.parse_bid_log(bid_log)
-    write_table(BR.valid_nested_requests(parsed), new_path(spark, "bid_requests"))
-    write_table(BR.rejected_lines(parsed), new_path(spark, "bid_request_rejects"))
-    return BR.ingest_summary(BR.flat_requests(bid_log))
+    """Parse the bid log once and write it partitioned by validity: ``valid=true`` holds the
+    requests in the nested schema with defaults filled, ``valid=false`` the quarantined lines
+    with their reason and raw body. Returns one validity row per log line."""
+    path = new_path(spark, "bid_requests")
+    BR.ingest_rows(read_table(spark, data_dir, "bid_log")).write.partitionBy("valid").parquet(path)
+    return BR.summary_of_ingest_rows(spark.read.parquet(path))
 
 
 def resolve_user(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -185,3 +185,60 @@ def rejected_lines(parsed: DataFrame, body_col: str = "body") -> DataFrame:
         .select("log_id", "received_ms", "reason", F.col(body_col).alias("body"))
         .dropDuplicates(["log_id"])
     )
+
+
+def ingest_rows(bid_log: DataFrame) -> DataFrame:
+    """Every log line once: validity, reason, the request in the nested schema with defaults
+    filled (null when malformed) and the raw body of rejected lines only.
+
+    Written partitioned by ``valid``, this one table is both the valid-request table and the
+    quarantine, from a single parse and a single de-duplication.
+    """
+    parsed = parse_bid_log(bid_log)
+    req = F.col("req")
+    empty = F.array().cast("array<string>")
+    ok = F.col("reason").isNull() | (F.col("reason") != "malformed")
+    imps = F.transform(
+        req["imp"],
+        lambda i: i.withField("bidfloor", F.coalesce(i["bidfloor"], F.lit(0.0)))
+        .withField("bidfloorcur", F.coalesce(i["bidfloorcur"], F.lit("USD")))
+        .withField("secure", F.coalesce(i["secure"], F.lit(0))),
+    )
+    rows = parsed.select(
+        "log_id",
+        "received_ms",
+        F.col("reason").isNull().alias("valid"),
+        "reason",
+        req["id"].alias("id"),
+        imps.alias("imp"),
+        req["site"].alias("site"),
+        req["device"].alias("device"),
+        req["user"].alias("user"),
+        req["tmax"].alias("tmax"),
+        F.when(ok, F.coalesce(req["cur"], F.array(F.lit("USD")))).alias("cur"),
+        F.when(ok, F.coalesce(req["bcat"], empty)).alias("bcat"),
+        F.when(ok, F.coalesce(req["badv"], empty)).alias("badv"),
+        F.when(ok, F.coalesce(req["bapp"], empty)).alias("bapp"),
+        F.when(F.col("reason").isNotNull(), F.col("body")).alias("body"),
+    )
+    return one_per_log_id(rows)
+
+
+def summary_of_ingest_rows(rows: DataFrame) -> DataFrame:
+    """The per-line validity summary read from ``ingest_rows``."""
+    parsed = F.col("reason").isNull() | (F.col("reason") != "malformed")
+    first = F.get(F.col("imp"), 0)
+    return rows.select(
+        "log_id",
+        "received_ms",
+        F.col("id").alias("request_id"),
+        F.col("valid").cast("boolean").alias("valid"),
+        "reason",
+        F.when(parsed, F.coalesce(F.size("imp"), F.lit(0))).cast("int").alias("imp_count"),
+        first["banner"]["w"].alias("banner_w"),
+        first["banner"]["h"].alias("banner_h"),
+        F.when(parsed, F.coalesce(first["bidfloor"], F.lit(0.0))).alias("bidfloor"),
+        F.when(parsed, F.coalesce(first["bidfloorcur"], F.lit("USD"))).alias("bidfloorcur"),
+        F.col("user")["id"].alias("user_id"),
+        F.col("user")["buyeruid"].alias("buyeruid"),
+    )

@@ -106,12 +106,22 @@ def with_offer_index(offers: DataFrame) -> DataFrame:
     )
 
 
-def candidate_rows(contexts: DataFrame, offers: DataFrame, keep_unmatched: bool = True) -> DataFrame:
+def offers_fit(offers: DataFrame) -> bool:
+    """Whether the offers are few enough to broadcast (an exact count)."""
+    return offers.count() <= MAX_BROADCAST_OFFERS
+
+
+def candidate_rows(
+    contexts: DataFrame, offers: DataFrame, keep_unmatched: bool = True, fits: bool | None = None
+) -> DataFrame:
     """Join requests to the offers of their banner size (broadcast, size-checked).
 
     With ``keep_unmatched`` a request without any offer keeps one row with null offer columns.
+    ``fits`` passes an earlier size check of the same offers.
     """
-    b = checked_broadcast(offers, MAX_BROADCAST_OFFERS)
+    if fits is None:
+        fits = offers_fit(offers)
+    b = F.broadcast(offers) if fits else offers
     cond = (contexts.banner_w == b.width) & (contexts.banner_h == b.height)
     return contexts.join(b, cond, "left" if keep_unmatched else "inner").drop("width", "height")
 
@@ -131,9 +141,10 @@ def decide(
     if the auction filled) and the winner's offer columns prefixed ``winner_``.
     """
     indexed = with_offer_index(offers)
-    cand = candidate_rows(contexts, indexed)
+    fits = offers_fit(indexed)
+    cand = candidate_rows(contexts, indexed, fits=fits)
     ctx_cols = [c for c in contexts.columns if c != key]
-    return decide_candidates(cand, indexed, ctx_cols, rules, seed, key)
+    return decide_candidates(cand, indexed, ctx_cols, rules, seed, key, fits=fits)
 
 
 def decide_candidates(
@@ -143,6 +154,7 @@ def decide_candidates(
     rules: Sequence[tuple[str, Rule]],
     seed: int,
     key: str = "log_id",
+    fits: bool | None = None,
 ) -> DataFrame:
     """Aggregate candidate rows (one per request and offer, or one with null ``offer_idx`` for
     a request without offers) into decisions; see ``decide``."""
@@ -160,12 +172,12 @@ def decide_candidates(
     for k in reversed(range(n + 1)):
         first_empty = F.when(F.col("survivors")[k] == 0, F.lit(k)).otherwise(first_empty)
     decided = decided.withColumn("first_empty", first_empty)
-    win = checked_broadcast(
-        indexed_offers.select(
-            [F.col("offer_idx").alias("_win")] + [F.col(c).alias(f"winner_{c}") for c in OFFER_COLUMNS]
-        ),
-        MAX_BROADCAST_OFFERS,
+    win = indexed_offers.select(
+        [F.col("offer_idx").alias("_win")] + [F.col(c).alias(f"winner_{c}") for c in OFFER_COLUMNS]
     )
+    if fits is None:
+        fits = offers_fit(indexed_offers)
+    win = F.broadcast(win) if fits else win
     return decided.join(win, "_win", "left").drop("_win")
 
 

@@ -166,12 +166,13 @@ def _as_of_decisions(spark: SparkSession, data_dir: str, mode: str) -> DataFrame
 
     ctx = R.valid_requests(requests(spark, data_dir))
     indexed = A.with_offer_index(offers(spark, data_dir))
-    cand = A.candidate_rows(ctx, indexed)
+    fits = A.offers_fit(indexed)
+    cand = A.candidate_rows(ctx, indexed, fits=fits)
     windows = write_table(_batch_windows(spark, data_dir), new_path(spark, "window_counts"))
     cand = ASOF.with_state_as_of(cand, windows, DEFAULT_POLICY, mode)
     rules = [("blocking", A.blocking_rule), ("freq+compsep", ASOF.asof_frequency_rule), ("floor", A.floor_rule)]
     ctx_cols = [c for c in ctx.columns if c != "log_id"]
-    d = A.with_decision_columns(A.decide_candidates(cand, indexed, ctx_cols, rules, DEFAULT_POLICY.seed))
+    d = A.with_decision_columns(A.decide_candidates(cand, indexed, ctx_cols, rules, DEFAULT_POLICY.seed, fits=fits))
     return d.select(
         "log_id", "user_id", "outcome", "nbr", "winner_campaign_id", "winner_price",
         "candidates_initial", "candidates_after_blocking", "candidates_after_freq_compsep", "candidates_after_floor",

@@ -4,13 +4,19 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adflow.llm import bpe, mixing, sharding, simhash, token_files
+from adflow.llm import bpe, embeddings, html, mixing, quality, sharding, simhash, token_files, toxicity, warc
 from adflow.sources.tables import read_table
 
 
+#: Weights that sources get in turn.
+SOURCE_WEIGHTS = [5.0, 2.0, 1.0]
+#: From this score on a document is called toxic.
+TOXIC_SCORE = 0.7
+
+
 def tokenizer_file(name: str) -> str:
     """A vocabulary file in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
@@ -37,7 +43,7 @@ def token_file_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Words that a mix with source weights 5, 2 and 1, in turn, takes of every document."""
-    return mixing.mix_sources(read_table(spark, sf_dir, "documents"), weights=[5.0, 2.0, 1.0]).drop("spans")
+    return mixing.mix_sources(read_table(spark, sf_dir, "documents"), SOURCE_WEIGHTS).drop("spans")
 
 
 def mixture_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -53,3 +59,50 @@ def simhash_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's fingerprint over 3-word shingles and its group at 3 differing bits or less."""
     found = simhash.near_duplicates(read_table(spark, sf_dir, "documents"), shingle=3, distance=3)
     return found.select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Quality measures of every document and whether it is kept."""
+    return quality.judge_documents(read_table(spark, sf_dir, "documents")).drop("left_words")
+
+
+def held_out(doc_id: Column) -> Column:
+    """Whether a document's label is set aside to test what was learned from the others."""
+    return F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from the labels that aren't held out."""
+    docs = read_table(spark, sf_dir, "documents")
+    labels = read_table(spark, sf_dir, "labels").where(~held_out(F.col("doc_id")))
+    scored = toxicity.score_documents(docs, toxicity.train(docs, labels))
+    return scored.select(
+        "doc_id",
+        F.coalesce(held_out(F.col("doc_id")), F.lit(False)).alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"),
+    )
+
+
+#: Capture time of page 0 in epoch seconds; a crawl without times fetched a page each second.
+CRAWL_START = 1_767_225_600
+
+
+def archive_histories(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write every page to WARC archives, read them back and merge their index."""
+    pages = read_table(spark, sf_dir, "pages")
+    timed = pages.select("page_id", "url", "html", (F.lit(CRAWL_START) + F.col("page_id")).alias("captured"))
+    merged = warc.merge_runs(warc.read_index(warc.write_archives(timed)))
+    first = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
+    return merged.select(*first, "url_key", "captured", "capture_no", "offset", "length")
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of every page."""
+    found = html.extract_pages(read_table(spark, sf_dir, "pages"))
+    return found.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def vector_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every vector's number of near duplicates and their group, at a cosine of 0.9 or more."""
+    return embeddings.near_vectors(read_table(spark, sf_dir, "embeddings"), least=0.9)

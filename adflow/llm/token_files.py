@@ -11,6 +11,7 @@ document's id and where its tokens end, counted in tokens from the file's start.
 
 from __future__ import annotations
 
+import json
 import struct
 import zlib
 from collections.abc import Iterable, Iterator
@@ -143,9 +144,10 @@ class TokenFileReader:
 
 
 class WordEncoder:
-    """Encodes texts with a tokenizer whose pieces never span white space, word by word.
+    """Encodes texts with a lower-casing tokenizer whose pieces never span white space.
 
-    Each worker asks the tokenizer once for each distinct word.
+    Each worker asks the tokenizer once for each distinct word. Words of letters alone are asked for
+    many at a time: the tokenizer marks the last token of each, which tells them apart again.
     """
 
     def __init__(self, tokenizer_json: str) -> None:
@@ -154,18 +156,59 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
+        vocab = self.tokenizer.get_vocab()
+        suffix = json.loads(tokenizer_json)["model"].get("end_of_word_suffix")
+        self.ends_word = np.zeros(max(vocab.values()) + 1, bool)
+        if suffix:
+            self.ends_word[[i for token, i in vocab.items() if token.endswith(suffix)]] = True
         self.known: dict[bytes, bytes] = {}
 
+    def _ask(self, words: list[str]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
+        return [np.array(e.ids, "<u4").tobytes() for e in found]
+
+    def _ask_letters(self, words: list[str]) -> list[bytes]:
+        """The ids of words that consist of letters."""
+        out = []
+        for start in range(0, len(words), 1000):
+            some = words[start : start + 1000]
+            packed = self._ask([" ".join(some)])[0]
+            ends = (np.flatnonzero(self.ends_word[np.frombuffer(packed, "<u4")]) + 1) * 4
+            if len(ends) != len(some):  # a letter that normalises to a letter and a mark
+                out += self._ask(some)
+                continue
+            cuts = [0, *ends.tolist()]
+            out += [packed[a:b] for a, b in zip(cuts, cuts[1:], strict=False)]
+        return out
+
+    def _learn(self, new: set[bytes]) -> None:
+        """Remember the ids of new words; a word before a stop or comma is learned without it."""
+        letters, others, closed = set(), [], []
+        for word in new:
+            text = word.decode()
+            if text.isalpha():
+                letters.add(word)
+            elif text[-1] in ".," and text[:-1].isalpha() and text[-2] < "\u0100":  # no mark will end it
+                closed.append(word)
+                if word[:-1] not in self.known:
+                    letters.add(word[:-1])
+            else:
+                others.append(word)
+        asked = list(letters)
+        self.known.update(zip(asked, self._ask_letters([w.decode() for w in asked]), strict=True))
+        self.known.update(zip(others, self._ask([w.decode() for w in others]), strict=True))
+        signs = dict(zip(b".,", self._ask([".", ","]), strict=True))
+        self.known.update((word, self.known[word[:-1]] + signs[word[-1]]) for word in closed)
+
     def encode(self, texts: list[str], end_id: int) -> list[np.ndarray]:
-        cut = [text.encode().split() for text in texts]
+        # Special tokens, which "<|" may begin, are the only words whose case matters.
+        cut = [(text.encode() if "<|" in text else text.encode().lower()).split() for text in texts]
         known = self.known
-        new = {w for words in cut for w in words if w not in known}
+        new = set().union(*cut).difference(known)
         if len(known) + len(new) > REMEMBERED_WORDS:
             known.clear()
-            new = {w for words in cut for w in words}
-        asked = [w.decode() for w in new]
-        found = self.tokenizer.encode_batch_fast(asked, add_special_tokens=False)
-        known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, found, strict=True))
+            new = set().union(*cut)
+        self._learn(new)
         end = np.array([end_id], "<u4").tobytes()
         return [np.frombuffer(b"".join([*map(known.__getitem__, words), end]), "<u4") for words in cut]
 

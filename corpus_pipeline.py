@@ -65,10 +65,12 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     spans = taken.select(F.col("doc_id").alias(KEY), "size", F.explode("spans").alias("span"))
     passes = spans.groupBy(KEY, "size", "span.pass").agg(F.min("span.from").alias("from"), F.max("span.to").alias("to"))
     passes = write_table(passes, new_path(spark, "mixture_passes"))
+    start, end = F.col("_pass.from").cast("int"), F.col("_pass.to").cast("int")
     words = F.regexp_extract_all("text", F.lit(rf"[\x20\x09-\x0D]*{mixing.WORD}"), 0)
-    part = F.array_join(F.slice(words, F.col("from").cast("int") + 1, (F.col("to") - F.col("from")).cast("int")), "")
-    whole = (F.col("from") == 0) & (F.col("to") == F.col("size"))
-    mixed = keyed(docs).join(passes.select(KEY, "size", "from", "to"), KEY).withColumn("text", F.when(whole, F.col("text")).otherwise(part))
+    part = F.array_join(F.slice(words, start + 1, end - start), "")
+    whole = (start == 0) & (end == F.col("_pass.size"))
+    mixed = keyed(docs).join(passes.select(KEY, F.struct("size", "from", "to").alias("_pass")), KEY)
+    mixed = mixed.withColumn("text", F.when(whole, F.col("text")).otherwise(part))
     if "n_chars" in docs.columns:
         mixed = mixed.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
     return mixed.select(docs.columns)

@@ -55,7 +55,3 @@ MAX_BROADCAST_OFFERS = 2_000_000
 # Largest number of rows of a small lookup table (advertisers, campaigns, arrival buckets)
 # that is broadcast.
 MAX_BROADCAST_ROWS = 5_000_000
-# Largest number of users whose state rows (a map of counters and a list of categories each)
-# are broadcast; beyond it the state joins requests with a shuffle on the user id, and
-# adaptive execution splits a hot user's partition.
-MAX_BROADCAST_STATE_ROWS = 500_000

@@ -87,4 +87,4 @@ def strict_int(s: str | Column) -> Column:
     """Read text as a 32-bit signed integer: optional sign and decimal digits of any script,
     nothing else (no spaces, no point). Unreadable text or overflow gives null."""
     t = ascii_digits(s)
-    return F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast("int"))
+    return F.when(t.rlike(r"\A[+-]?[0-9]+\z"), t.try_cast("int"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from adflow.config import DEFAULT_POLICY, MAX_BROADCAST_ROWS, MAX_BROADCAST_STATE_ROWS, Policy
+from adflow.config import DEFAULT_POLICY, MAX_BROADCAST_ROWS, Policy
 from adflow.functions.columns import window_end
 from adflow.schemas import IMPRESSION_LOG_EVENT_COLUMNS
 from adflow.session import checked_broadcast
@@ -208,7 +208,7 @@ def attach_user_state(requests: DataFrame, state: DataFrame | None) -> DataFrame
         return requests.withColumn("freq_counts", _empty_counts()).withColumn(
             "recent_categories", _empty_categories()
         ).withColumn("state_available", F.lit(False))
-    s = checked_broadcast(state, MAX_BROADCAST_STATE_ROWS).withColumnRenamed("user_id", "_su")
+    s = state.withColumnRenamed("user_id", "_su")  # its size grows with the users: the planner decides how to join
     joined = requests.join(s, (requests.user_id == s._su) & (requests.user_id != F.lit("")), "left").drop("_su")
     usable = F.col("user_id") != F.lit("")
     return (

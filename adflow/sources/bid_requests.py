@@ -49,9 +49,13 @@ REASONS = ["malformed", "missing_id", "empty_imp", "imp_missing_field", "site_mi
 
 def _reason(body, req) -> "F.Column":
     imp = req["imp"]
+    # As the only element of an array, the body must be one whole value with nothing after it.
+    alone = F.coalesce(F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))), F.lit(0)) == 1
     malformed = (
         body.isNull()
-        | ~body.rlike(r"^\s*\{")
+        | ~body.rlike(r"\A\s*\{")
+        | ~body.rlike(r"\}\s*\z")
+        | ~alone
         | (req[_CORRUPT].isNotNull() & F.try_parse_json(body).isNull())
     )
     imp_missing = F.exists(

@@ -35,9 +35,9 @@ def _cell(name: str) -> F.Column:
 def _parses(name: str) -> F.Column:
     v = _cell(name)
     if name in INT_COLUMNS:
-        return v.rlike(r"^[+-]?[0-9]+$") & v.try_cast("int").isNotNull()
+        return v.rlike(r"\A[+-]?[0-9]+\z") & v.try_cast("int").isNotNull()
     if name in DECIMAL_COLUMNS:
-        return v.rlike(r"^[+-]?[0-9]+(\.[0-9]+)?$") & v.try_cast("decimal(10,4)").isNotNull()
+        return v.rlike(r"\A[+-]?[0-9]+(\.[0-9]+)?\z") & v.try_cast("decimal(10,4)").isNotNull()
     return F.lit(True)
 
 
@@ -125,18 +125,19 @@ def apply_feed(
 def _resolve_advertisers(new: DataFrame, stored: DataFrame) -> DataFrame:
     """Statuses of accepted advertiser lines with new ids, in feed order.
 
-    A line is inserted when no earlier inserted line has its id or its domain. The lines are
-    resolved in rounds: a line that comes first among the unresolved lines both for its id and
-    for its domain is inserted, and the unresolved lines that share an id (skipped) or a domain
-    (rejected) with a line inserted in that round are settled. Each round settles at least the
-    earliest unresolved line.
+    A line is inserted when neither its id nor its domain is taken by then. Insertions are found
+    in rounds: a line that comes first among the open lines both for its id and for its domain is
+    inserted, and the open lines that share its id or domain can't be inserted any more. Each
+    round settles at least the earliest open line. Of the lines that were not inserted, those
+    whose id an earlier line had inserted are skipped; the others lost their domain and are
+    rejected.
     """
-    domains = checked_broadcast(stored.select(F.col("domain").alias("_dom")).distinct(), MAX_BROADCAST_ROWS)
+    domains = stored.select(F.col("domain").alias("_dom")).distinct()
     lines = new.withColumn("_domain", _cell("domain")).withColumn("_ord", F.struct("batch_id", "line_no"))
-    taken = lines.join(domains, lines._domain == domains._dom, "left_semi").withColumn("status", F.lit("rejected"))
-    pending = lines.join(domains, lines._domain == domains._dom, "left_anti")
-    settled = [taken.withColumn("reason", F.lit("duplicate_domain"))]
     work_root(new.sparkSession)
+    lines = lines.checkpoint()
+    pending = lines.join(domains, lines._domain == domains._dom, "left_anti").select("id", "_domain", "_ord")
+    inserted = pending.limit(0)
     while True:
         pending = pending.checkpoint()
         if pending.isEmpty():
@@ -145,21 +146,20 @@ def _resolve_advertisers(new: DataFrame, stored: DataFrame) -> DataFrame:
         first_dom = F.min("_ord").over(Window.partitionBy("_domain"))
         marked = pending.withColumn("_win", (F.col("_ord") == first_id) & (F.col("_ord") == first_dom))
         winners = marked.filter("_win").drop("_win")
-        win_ids = winners.select(F.col("id").alias("_wid"), F.col("_ord").alias("_wo"))
-        win_doms = winners.select(F.col("_domain").alias("_wd"), F.col("_ord").alias("_wdo"))
-        rest = marked.filter(~F.col("_win")).drop("_win")
-        rest = rest.join(win_ids, rest.id == win_ids._wid, "left").join(win_doms, rest._domain == win_doms._wd, "left")
-        skipped = rest.filter(F.col("_wid").isNotNull())
-        rejected = rest.filter(F.col("_wid").isNull() & F.col("_wd").isNotNull())
-        settled += [
-            winners.withColumn("status", F.lit("inserted")),
-            skipped.select(*pending.columns).withColumn("status", F.lit("skipped")),
-            rejected.select(*pending.columns).withColumn("status", F.lit("rejected")).withColumn(
-                "reason", F.lit("duplicate_domain")
-            ),
-        ]
-        pending = rest.filter(F.col("_wid").isNull() & F.col("_wd").isNull()).select(*pending.columns)
-    out = settled[0]
-    for s in settled[1:]:
-        out = out.unionByName(s, allowMissingColumns=True)
-    return out.drop("_domain", "_ord").checkpoint()
+        inserted = inserted.union(winners)
+        pending = (
+            marked.filter(~F.col("_win"))
+            .drop("_win")
+            .join(winners.select("id"), "id", "left_anti")
+            .join(winners.select("_domain"), "_domain", "left_anti")
+            .select("id", "_domain", "_ord")
+        )
+    won = inserted.select("id", F.col("_ord").alias("_won"))
+    status = (
+        F.when(F.col("_ord") == F.col("_won"), "inserted")
+        .when(F.col("_won") < F.col("_ord"), "skipped")
+        .otherwise("rejected")
+    )
+    out = lines.join(won, "id", "left").withColumn("status", status)
+    reason = F.when(F.col("status") == "rejected", "duplicate_domain").otherwise(F.col("reason"))
+    return out.withColumn("reason", reason).drop("_domain", "_ord", "_won").checkpoint()

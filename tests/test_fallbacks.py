@@ -1,7 +1,6 @@
 """Results do not depend on whether small inputs are broadcast or shuffled."""
 
 from adflow.operators import auction as A
-from adflow.operators import state as S
 from adflow.plans import auctions, state_jobs
 
 
@@ -11,9 +10,13 @@ def _rows(df):
 
 def test_shuffled_joins_give_the_same_decisions(spark, sf001, monkeypatch):
     broadcast = _rows(state_jobs.auction_decisions_with_state(spark, sf001))
-    monkeypatch.setattr(S, "MAX_BROADCAST_STATE_ROWS", 0)
     monkeypatch.setattr(A, "MAX_BROADCAST_OFFERS", 0)
-    shuffled = _rows(state_jobs.auction_decisions_with_state(spark, sf001))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = _rows(state_jobs.auction_decisions_with_state(spark, sf001))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert broadcast == shuffled
 
 

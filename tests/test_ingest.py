@@ -49,3 +49,12 @@ def test_single_parse_ingest_matches_summary(spark, odd):
     ra = sorted(map(tuple, a.select(*b.columns).collect()), key=repr)
     rb = sorted(map(tuple, b.collect()), key=repr)
     assert ra == rb
+
+
+def test_text_after_the_object_is_malformed(spark):
+    valid = '{"id":"a","imp":[{"id":"1","banner":{"w":300,"h":250}}]}'
+    # Damaged on purpose: each body is a whole request with something behind it.
+    bodies = [valid, valid + " \n", valid + " trailing", valid + "}", valid + valid, valid + "," + valid]
+    log = spark.createDataFrame(list(enumerate(bodies)), "log_id long, body string")
+    reasons = {r.log_id: r.reason for r in BR.parse_bid_log(log).collect()}
+    assert reasons == {0: None, 1: None, 2: "malformed", 3: "malformed", 4: "malformed", 5: "malformed"}

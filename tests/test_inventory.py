@@ -84,3 +84,16 @@ def test_cascade_delete_keeps_orphans(spark):
     kc, kcr = INV.cascade_delete(camps, cre, spark.createDataFrame([("c1",)], "id string"))
     assert [r.id for r in kc.collect()] == ["c2"]
     assert sorted(r.id for r in kcr.collect()) == ["k2", "k3"]
+
+
+def test_advertiser_line_with_an_inserted_id_is_skipped_whatever_its_domain(spark):
+    lines = ["id,name,domain", "x1,X,new.com", "x1,X,stored.com", "x2,Y,stored.com", "x3,Z,new.com", "x4,V,other.com", "x3,Z,third.com", "x3,Z,other.com"]
+    feed = spark.createDataFrame(
+        [(k, 1, "advertisers.csv", k, line) for k, line in enumerate(lines, 1)],
+        "feed_line_id long, batch_id int, file_name string, line_no int, line string",
+    )
+    adv = spark.createDataFrame([("a1", "A", "stored.com")], "id string, name string, domain string")
+    camps = spark.createDataFrame([], "id string")
+    status, _, _ = FEED.apply_feed(feed, adv, camps, camps)
+    got = {r.line_no: r.status for r in status.collect()}
+    assert got == {2: "inserted", 3: "skipped", 4: "rejected", 5: "rejected", 6: "inserted", 7: "inserted", 8: "skipped"}

@@ -72,3 +72,11 @@ def test_windows_and_late_events(spark):
     assert labels[6] == "late_accepted" and labels[8] == "dropped"
     counts = {r.window_end_ms: r["count"] for r in S.impression_window_counts(log).collect()}
     assert counts == {10000: 6, 20000: 2}
+
+
+def test_numbers_with_a_line_break_are_unreadable(spark):
+    from adflow.functions.columns import strict_int
+
+    texts = ["5", "-7", "٣", "5\n", "5\r", "\n5", " 5", "", "99999999999"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(strict_int("t").alias("n")).collect()
+    assert [r.n for r in rows] == [5, -7, 3, None, None, None, None, None, None]

@@ -16,6 +16,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from adflow.config import MAX_BROADCAST_OFFERS, NBR_AFTER_STAGE, NBR_NO_MATCH, NBR_OTHER, STAGE_NAMES
 from adflow.functions.columns import in_list
@@ -162,10 +163,14 @@ def decide_candidates(
     n = len(preds)
     cand = cand.withColumn("_lv", F.when(F.col("offer_idx").isNotNull(), level(preds)))
     key_col = selection_key(F.col("bid_price"), tie_hash(seed, F.col(key), F.col("creative_id")))
-    aggs = [F.first(c).alias(c) for c in ctx_cols] + [F.count("offer_idx").alias("_n0")]
+    # A request's own columns are the same in all its rows. As grouping keys they leave only numbers
+    # to aggregate, which needs no sorting; maps can't be keys.
+    maps = {f.name for f in cand.schema if isinstance(f.dataType, T.MapType)}
+    same = [c for c in ctx_cols if c not in maps]
+    aggs = [F.first(c).alias(c) for c in ctx_cols if c in maps] + [F.count("offer_idx").alias("_n0")]
     aggs += [F.count_if(F.col("_lv") >= F.lit(k)).alias(f"_n{k}") for k in range(1, n + 1)]
     aggs.append(F.max_by("offer_idx", F.when(F.col("_lv") == F.lit(n), key_col)).alias("_win"))
-    decided = cand.groupBy(key).agg(*aggs)
+    decided = cand.groupBy(key, *same).agg(*aggs)
     survivors = F.array(*[F.col(f"_n{k}").cast("int") for k in range(n + 1)])
     decided = decided.withColumn("survivors", survivors).drop(*[f"_n{k}" for k in range(n + 1)])
     first_empty = F.lit(None).cast("int")

@@ -98,7 +98,9 @@ def dump_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stateful_contexts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.attach_user_state(R.valid_requests(requests(spark, data_dir)), dump_state(spark, data_dir))
+    """Requests with their users' state, dealt by request again so that no candidate has to be."""
+    attached = S.attach_user_state(R.valid_requests(requests(spark, data_dir)), dump_state(spark, data_dir))
+    return attached.repartition("log_id")
 
 
 def auction_decisions_with_state(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -83,3 +83,38 @@ def test_custom_rules_past_the_floor(spark):
     rules = A.standard_rules(False) + [(None, lambda o: o["bid_price"] > 10)]
     r = A.apply_rules(ctx, offers, rules).collect()[0]
     assert (r.outcome, r.nbr, r.first_empty_stage) == ("NO_FILL_OTHER", 0, "stage-3")
+
+
+def test_cap_separation_and_empty_user(spark):
+    from adflow.operators import state as S
+
+    offers = _offers(
+        spark,
+        [
+            ("k1", "c1", "a1", "a.com", "IAB1", 3.0, 2, 300, 250),
+            ("k2", "c2", "a2", "b.com", "IAB2", 2.0, 2, 300, 250),
+            ("k3", "c3", "a3", "c.com", "IAB3", 1.0, 2, 300, 250),
+        ],
+    )
+    users = ["new", "under", "capped", "recent", "both", ""]
+    ctx = _ctx(spark, [(k, f"r{k}", u, 300, 250, 0.0, [], []) for k, u in enumerate(users)])
+    state = spark.createDataFrame(
+        [
+            ("under", {"c1": 1}, []),
+            ("capped", {"c1": 2}, []),
+            ("recent", {}, ["IAB1"]),
+            ("both", {"c1": 5, "c2": 2}, ["IAB3"]),
+            ("", {"c1": 9}, ["IAB2"]),
+        ],
+        "user_id string, freq_counts map<string,int>, recent_categories array<string>",
+    )
+    rows = A.run_auction(S.attach_user_state(ctx, state), offers, with_state=True).collect()
+    got = {r.user_id: (r.outcome, r.winner_campaign_id, r.candidates_after_freq_compsep) for r in rows}
+    assert got == {
+        "new": ("FILLED", "c1", 3),
+        "under": ("FILLED", "c1", 3),
+        "capped": ("FILLED", "c2", 2),
+        "recent": ("FILLED", "c2", 2),
+        "both": ("NO_FILL_FREQ_COMPSEP", None, 0),
+        "": ("FILLED", "c1", 3),
+    }

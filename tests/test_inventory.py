@@ -7,7 +7,7 @@ from adflow.sources.tables import read_table
 
 
 def _brute_force_feed(feed_rows, adv, camp, cre):
-    """Sequential application of a feed, line by line, as the reference behaviour reads."""
+    """Sequential application of a feed, line by line."""
     stored = {"advertisers.csv": set(adv["id"]), "campaigns.csv": set(camp["id"]), "creatives.csv": set(cre["id"])}
     domains = set(adv["domain"])
     typed = {"bid_price": "dec", "frequency_cap": "int", "width": "int", "height": "int"}

@@ -61,21 +61,22 @@ def counter_rate(samples: DataFrame, step_ms: int = STEP_MS, range_ms: int = RAN
 
 
 def histogram_quantile(rates: DataFrame, by: list[str], qs: list[float]) -> DataFrame:
-    """Quantiles per (ts_ms, *by) from bucket rates summed across instances.
+    """Quantiles per (ts_ms, *by) from bucket rates summed across instances; ``by`` names labels."""
+    labels = [F.col("lmap")[k].alias(k) for k in by]
+    return bucket_quantiles(rates.select("ts_ms", *labels, F.col("lmap")["le"].alias("le"), "rate"), ["ts_ms", *by], qs)
+
+
+def bucket_quantiles(buckets: DataFrame, by: list[str], qs: list[float]) -> DataFrame:
+    """Quantiles per group from cumulative buckets: bound ``le`` and ``rate``, summed per bound.
 
     total is the '+Inf' sum; rank = q * total; the answer is in the first bucket (by bound)
     whose cumulative rate reaches rank, interpolated linearly from the previous bound (0 for
     the first); in '+Inf' the highest finite bound is returned; null when total is 0.
     """
-    le = F.col("lmap")["le"]
-    b = rates.select("ts_ms", *[F.col("lmap")[k].alias(k) for k in by], le.alias("le"), "rate")
-    summed = b.groupBy("ts_ms", *by, "le").agg(F.sum("rate").alias("r"))
+    summed = buckets.groupBy(*by, "le").agg(F.sum("rate").alias("r"))
     summed = summed.withColumn("bound", F.when(F.col("le") == "+Inf", F.lit(float("inf"))).otherwise(F.col("le").cast("double")))
-    grp = summed.groupBy("ts_ms", *by).agg(
-        F.sort_array(F.collect_list(F.struct("bound", "r"))).alias("bk")
-    )
-    qarr = F.array(*[F.lit(float(q)) for q in qs])
-    out = grp.select("ts_ms", *by, "bk", F.explode(qarr).alias("q"))
+    grp = summed.groupBy(*by).agg(F.sort_array(F.collect_list(F.struct("bound", "r"))).alias("bk"))
+    out = grp.select(*by, "bk", F.explode(F.array(*[F.lit(float(q)) for q in qs])).alias("q"))
     total = F.try_element_at(F.filter("bk", lambda x: x["bound"] == F.lit(float("inf"))), F.lit(1))["r"]
     out = out.withColumn("_total", total).withColumn("_rank", F.col("q") * F.col("_total"))
     idx = F.array_position(F.transform("bk", lambda x: x["r"] >= F.col("_rank")), True)
@@ -93,7 +94,7 @@ def histogram_quantile(rates: DataFrame, by: list[str], qs: list[float]) -> Data
         .when(this["bound"] == F.lit(float("inf")), top_finite)
         .otherwise(interp)
     )
-    return out.select("ts_ms", *by, "q", value.alias("value"))
+    return out.select(*by, "q", value.alias("value"))
 
 
 def gauge_sum_at_steps(
@@ -129,3 +130,55 @@ def mean_of_rates(rates: DataFrame, sum_metric: str, count_metric: str, labels:
     j = s.join(c, ["ts_ms", "_lk"])
     mean = F.when(F.col("_rc") != 0, F.col("_rs") / F.col("_rc"))
     return j.select("ts_ms", *[F.col("lmap")[k].alias(k) for k in labels], mean.alias("mean"))
+
+
+def send_lookup_latency(rates: DataFrame, qs: list[float]) -> DataFrame:
+    """Latency quantiles of event sends by topic and of state lookups by operation."""
+    kinds = [
+        ("send", "kafka_producer_send_duration_seconds_bucket", "topic"),
+        ("lookup", "redis_lookup_duration_seconds_bucket", "op"),
+    ]
+    kind = F.coalesce(*[F.when(F.col("metric") == metric, F.lit(name)) for name, metric, _ in kinds])
+    target = F.coalesce(*[F.when(F.col("metric") == metric, F.col("lmap")[label]) for _, metric, label in kinds])
+    timed = rates.where(F.col("metric").isin([metric for _, metric, _ in kinds]))
+    buckets = timed.select("ts_ms", kind.alias("kind"), target.alias("target"), F.col("lmap")["le"].alias("le"), "rate")
+    return bucket_quantiles(buckets, ["ts_ms", "kind", "target"], qs)
+
+
+#: Latency that a load test must stay within: quantile and seconds.
+LATENCY_TARGETS = {0.5: 0.005, 0.95: 0.015, 0.99: 0.030}
+
+
+def load_test_report(samples: DataFrame) -> DataFrame:
+    """Per ad-server instance, taken as one load-test run: request rate, share of errors, mean
+    latency, percentiles, and whether these are within ``LATENCY_TARGETS``."""
+    name = "adserver_request_duration_seconds"
+    s = with_series(samples.where(F.col("metric").isin([f"{name}_{part}" for part in ("bucket", "count", "sum")])).distinct())
+    previous = F.lag("value").over(Window.partitionBy("series").orderBy("ts_millis"))
+    grown = F.when(F.col("value") >= previous, F.col("value") - previous).when(previous.isNotNull(), F.col("value"))
+    s = s.select(
+        F.col("lmap")["instance"].alias("instance"), F.col("lmap")["outcome"].alias("outcome"), F.col("lmap")["le"].alias("le"),
+        F.substring_index("metric", "_", -1).alias("part"), "ts_millis", F.coalesce(grown, F.lit(0.0)).alias("rate"),
+    )
+    counted = F.col("part") == "count"
+    runs = s.where("part <> 'bucket'").groupBy("instance").agg(
+        F.min(F.when(counted, F.col("ts_millis"))).alias("start_ms"),
+        F.max(F.when(counted, F.col("ts_millis"))).alias("end_ms"),
+        F.coalesce(F.sum(F.when(counted, F.col("rate"))), F.lit(0.0)).alias("requests"),
+        F.coalesce(F.sum(F.when(counted & (F.col("outcome") == "error"), F.col("rate"))), F.lit(0.0)).alias("errors"),
+        F.sum(F.when(F.col("part") == "sum", F.col("rate"))).alias("seconds"),
+    )
+    quantiles = bucket_quantiles(s.where("part = 'bucket'"), ["instance"], list(LATENCY_TARGETS))
+    names = {q: f"p{round(q * 100)}_s" for q in LATENCY_TARGETS}
+    wide = quantiles.groupBy("instance").agg(*[F.max(F.when(F.col("q") == q, F.col("value"))).alias(c) for q, c in names.items()])
+    met = F.lit(True)
+    for q, most in LATENCY_TARGETS.items():
+        met = met & (F.col(names[q]) <= most)
+    return runs.join(wide, "instance", "left").select(
+        "instance", "start_ms", "end_ms", "requests",
+        F.try_divide("requests", (F.col("end_ms") - F.col("start_ms")) / 1000).alias("requests_per_s"),
+        F.try_divide("errors", "requests").alias("error_share"),
+        F.try_divide("seconds", "requests").alias("mean_s"),
+        *names.values(),
+        F.when(F.col("requests") > 0, met).alias("meets_target"),
+    )

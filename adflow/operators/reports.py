@@ -46,31 +46,44 @@ STAGES = [
 ]
 
 
+def stage_totals(events: DataFrame, *by: str) -> DataFrame:
+    """Per group and stage, in one aggregate: auctions that ``reached`` it, the sum of ``survivors``
+    after it, the auctions it ``emptied`` and the ``most`` survivors (null if none reached it)."""
+    stages = []
+    for name, before, after in STAGES:
+        reached = F.lit(True) if before is None else F.col(before) > 0
+        survivors = F.when(reached, F.lit(1) if after is None else F.col(after))
+        stages.append(
+            F.struct(
+                F.lit(name).alias("stage"),
+                F.count_if(reached).alias("reached"),
+                F.coalesce(F.sum(survivors), F.lit(0)).cast("bigint").alias("survivors"),
+                F.count_if(survivors == 0).alias("emptied"),
+                F.max(survivors).cast("int").alias("most"),
+            )
+        )
+    return events.groupBy(*by).agg(F.array(*stages).alias("stages")).select(*by, F.inline("stages"))
+
+
 def stage_survival(events: DataFrame) -> DataFrame:
     """Per stage: auctions that reached it and the survivors' count, sum, max and mean. Only
     events that reached a stage count toward it."""
-    ev = distinct_results(events)
-    parts = []
-    for name, before, surv in STAGES:
-        survivors = F.lit(1) if surv is None else F.col(surv)
-        reached = F.lit(True) if before is None else F.col(before) > 0
-        parts.append(
-            ev.filter(reached).select(F.lit(name).alias("stage"), survivors.cast("int").alias("s"))
-        )
-    u = parts[0]
-    for p in parts[1:]:
-        u = u.unionByName(p)
-    agg = u.groupBy("stage").agg(
-        F.count(F.lit(1)).alias("reached"), F.sum("s").cast("bigint").alias("sum_survivors"), F.max("s").alias("max_survivors")
-    )
-    names = ev.sparkSession.createDataFrame([(n,) for n, _, _ in STAGES], "stage string")
-    out = names.join(agg, "stage", "left")
-    return out.select(
+    return stage_totals(distinct_results(events)).select(
         "stage",
-        F.coalesce("reached", F.lit(0)).cast("bigint").alias("reached"),
-        F.coalesce("sum_survivors", F.lit(0)).cast("bigint").alias("sum_survivors"),
-        "max_survivors",
-        F.try_divide("sum_survivors", "reached").alias("mean_survivors"),
+        "reached",
+        F.col("survivors").alias("sum_survivors"),
+        F.col("most").alias("max_survivors"),
+        F.try_divide("survivors", "reached").alias("mean_survivors"),
+    )
+
+
+def auction_funnel_by_hour(decisions: DataFrame) -> DataFrame:
+    """Per hour of receipt and stage: requests that reached it, survivors after it, and how many
+    requests it left without any."""
+    hourly = decisions.withColumn("hour_start_ms", floor_to("ts_millis", 3_600_000))
+    return stage_totals(hourly, "hour_start_ms").select(
+        "hour_start_ms", "stage", "reached", "survivors", "emptied",
+        F.try_divide("survivors", "reached").alias("mean_survivors"),
     )
 
 
@@ -223,3 +236,33 @@ def fail_open_rate(spans: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("calls"), F.count_if("to").alias("timeouts"), F.count_if("err").alias("errors")
     )
     return out.withColumn("fail_open_share", (F.col("timeouts") + F.col("errors")) / F.col("calls"))
+
+
+def win_impression_reconciliation(events: DataFrame, impressions: DataFrame) -> DataFrame:
+    """Per UTC day and campaign: auction wins against logged impressions, and the spend of both.
+
+    Each fill sends one event to either topic, so a difference is lost events. ``impressions`` has
+    redeliveries removed already. Results equal in all but their place in the topic count once.
+    """
+    place = ("ingest_seq", "ingest_ms", "kafka_partition", "kafka_offset")
+    wins = events.where("outcome = 'FILLED'").drop(*place).distinct()
+    spent = F.col("price") / 1000
+    none = F.lit(0)
+    both = wins.select(
+        utc_day("ts_millis").alias("day"), F.col("winner_campaign_id").alias("campaign_id"),
+        F.lit(1).alias("win"), none.alias("shown"), F.col("winner_price").alias("price"),
+    ).unionByName(
+        impressions.select(
+            utc_day("ts_millis").alias("day"), "campaign_id", none.alias("win"), F.lit(1).alias("shown"), "price"
+        )
+    )
+    out = both.groupBy("day", "campaign_id").agg(
+        F.sum("win").alias("wins"),
+        F.sum("shown").alias("impressions"),
+        F.coalesce(F.sum(F.when(F.col("win") == 1, spent)), F.lit(0.0)).alias("win_spend"),
+        F.coalesce(F.sum(F.when(F.col("shown") == 1, spent)), F.lit(0.0)).alias("impression_spend"),
+    )
+    return out.select(
+        "day", "campaign_id", "wins", "impressions", (F.col("wins") - F.col("impressions")).alias("difference"),
+        "win_spend", "impression_spend",
+    )

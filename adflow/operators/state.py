@@ -102,6 +102,15 @@ def impression_window_counts(impression_log: DataFrame, policy: Policy = DEFAULT
     return window_counts(labelled.filter(F.col("label") != "dropped"), policy)
 
 
+def counter_lives(windows: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Number each counter's lives in ``life``: a new one starts with a window that ends more than
+    the TTL after the previous one."""
+    w = Window.partitionBy("user_id", "campaign_id").orderBy("window_end_ms")
+    gap = F.col("window_end_ms") - F.lag("window_end_ms").over(w)
+    reset = F.coalesce((gap > policy.counter_ttl_ms).cast("int"), F.lit(0))
+    return windows.withColumn("_reset", reset).withColumn("life", F.sum("_reset").over(w)).drop("_reset")
+
+
 def frequency_counters(windows: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Counters from windowed counts: each window adds its count and restarts the expiry, so
     the counter resets when a window ends more than the TTL after the previous one.
@@ -233,3 +242,29 @@ def cap_pressure(counters: DataFrame, campaigns: DataFrame) -> DataFrame:
         F.count_if(F.col("count") >= F.col("frequency_cap")).alias("capped"),
         F.max("count").cast("int").alias("max_count"),
     ).withColumn("capped_share", F.col("capped") / F.col("users"))
+
+
+def cap_overdelivery(windows: DataFrame, campaigns: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Per campaign with counted impressions, those served beyond its frequency cap.
+
+    Wins reach the auction late, so a user can get more impressions than the cap allows. Each life
+    of a counter is held against the cap. User '' has no cap and isn't counted.
+    """
+    lives = (
+        counter_lives(windows.where("user_id <> ''"), policy)
+        .groupBy("user_id", "campaign_id", "life")
+        .agg(F.sum("count").alias("count"))
+    )
+    caps = campaigns.select(F.col("id").alias("campaign_id"), "frequency_cap")
+    excess = F.greatest(F.col("count") - F.col("frequency_cap"), F.lit(0))
+    users = lives.join(caps, "campaign_id").groupBy("campaign_id", "frequency_cap", "user_id").agg(
+        F.sum("count").alias("count"), F.sum(excess).alias("over"), F.max(excess).alias("most")
+    )
+    return users.groupBy("campaign_id", "frequency_cap").agg(
+        F.sum("count").alias("impressions"),
+        F.count("*").alias("users"),
+        F.count_if(F.col("over") > 0).alias("users_over"),
+        F.sum("over").alias("over_cap"),
+        F.max("most").alias("max_over"),
+        (F.sum("over") / F.sum("count")).alias("over_share"),
+    )

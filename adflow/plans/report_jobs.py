@@ -11,13 +11,10 @@ from adflow.operators import requests as R
 from adflow.operators import state as S
 from adflow.plans.auctions import decisions
 from adflow.plans.common import offers, requests
+from adflow.plans.state_jobs import as_of_decisions
 from adflow.sources.tables import read_table
 
 
-def _decisions_with_context(spark: SparkSession, data_dir: str) -> DataFrame:
-    return decisions(spark, data_dir)
-
-
 def outcome_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily requests filled, not filled and rejected at ingestion, with the fill rate."""
     flat = requests(spark, data_dir)
@@ -81,3 +78,17 @@ def impression_lag_by_minute(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fail_open_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return RP.fail_open_rate(read_table(spark, data_dir, "trace_spans"))
+
+
+def auction_funnel_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Funnel of each hour's requests, decided with the frequency state of their own time."""
+    return RP.auction_funnel_by_hour(as_of_decisions(spark, data_dir))
+
+
+def win_impression_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return RP.win_impression_reconciliation(read_table(spark, data_dir, "auction_events"), _impressions(spark, data_dir))
+
+
+def cap_overdelivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    windows = S.impression_window_counts(read_table(spark, data_dir, "impression_log"))
+    return S.cap_overdelivery(windows, read_table(spark, data_dir, "campaigns"))

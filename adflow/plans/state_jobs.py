@@ -9,6 +9,8 @@ from adflow.config import DEFAULT_POLICY
 from adflow.operators import auction as A
 from adflow.operators import requests as R
 from adflow.operators import state as S
+from adflow.operators.allocation import closed_loop_allocation as allocate
+from adflow.operators.asof import with_state_as_of
 from adflow.plans.common import inventory_tables, offers, requests, snapshot
 from adflow.schemas import DECISION_COLUMNS
 from adflow.session import new_path, write_table
@@ -163,33 +165,36 @@ def competitive_separation_filter(spark: SparkSession, data_dir: str) -> DataFra
     return c.select("log_id", "creative_id", "category", recent.alias("recent"), (~recent).alias("kept"))
 
 
-def _as_of_decisions(spark: SparkSession, data_dir: str, mode: str) -> DataFrame:
-    from adflow.operators import asof as ASOF
+AS_OF_COLUMNS = [
+    "log_id", "user_id", "outcome", "nbr", "winner_campaign_id", "winner_price",
+    "candidates_initial", "candidates_after_blocking", "candidates_after_freq_compsep", "candidates_after_floor",
+]
 
-    ctx = R.valid_requests(requests(spark, data_dir))
-    indexed = A.with_offer_index(offers(spark, data_dir))
-    fits = A.offers_fit(indexed)
-    cand = A.candidate_rows(ctx, indexed, fits=fits)
-    windows = write_table(_batch_windows(spark, data_dir), new_path(spark, "window_counts"))
-    cand = ASOF.with_state_as_of(cand, windows, DEFAULT_POLICY, mode)
-    rules = [("blocking", A.blocking_rule), ("freq+compsep", ASOF.asof_frequency_rule), ("floor", A.floor_rule)]
-    ctx_cols = [c for c in ctx.columns if c != "log_id"]
-    d = A.with_decision_columns(A.decide_candidates(cand, indexed, ctx_cols, rules, DEFAULT_POLICY.seed, fits=fits))
-    return d.select(
-        "log_id", "user_id", "outcome", "nbr", "winner_campaign_id", "winner_price",
-        "candidates_initial", "candidates_after_blocking", "candidates_after_freq_compsep", "candidates_after_floor",
-    )
+
+def as_of_contexts(spark: SparkSession, contexts: DataFrame, impression_log: DataFrame, mode: str | None = None) -> DataFrame:
+    """Requests with the state that the impression log made visible by their receive time. Requests
+    and window counts are stored first, since both are read more than once."""
+    contexts = write_table(contexts, new_path(spark, "auction_contexts"))
+    windows = write_table(S.impression_window_counts(impression_log, DEFAULT_POLICY), new_path(spark, "window_counts"))
+    return with_state_as_of(contexts, windows, DEFAULT_POLICY, mode)
+
+
+def as_of_decisions(spark: SparkSession, data_dir: str, mode: str | None = None) -> DataFrame:
+    """Wide decision rows for every valid request, each with the state of its own time."""
+    contexts = R.valid_requests(requests(spark, data_dir))
+    contexts = as_of_contexts(spark, contexts, read_table(spark, data_dir, "impression_log"), mode)
+    return A.run_auction(contexts, offers(spark, data_dir), with_state=True, seed=DEFAULT_POLICY.seed)
 
 
 def state_as_of_auction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide each logged request with the state visible at its receive time, built from the
     impression log (history relative to the user's latest visible win)."""
-    return _as_of_decisions(spark, data_dir, "last_write")
+    return as_of_decisions(spark, data_dir, "last_write").select(*AS_OF_COLUMNS)
 
 
 def state_as_of_auction_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
     """As ``state_as_of_auction`` with recent categories over a sliding hour."""
-    return _as_of_decisions(spark, data_dir, "sliding")
+    return as_of_decisions(spark, data_dir, "sliding").select(*AS_OF_COLUMNS)
 
 
 def stream_auction(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -209,7 +214,37 @@ def stream_auction(spark: SparkSession, data_dir: str) -> DataFrame:
 def closed_loop_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide each user's logged requests in time order, every win capping and separating
     that user's later requests once its window is visible."""
-    from adflow.operators.allocation import closed_loop_allocation as allocate
-
     ctx = R.valid_requests(requests(spark, data_dir))
     return allocate(ctx, offers(spark, data_dir), DEFAULT_POLICY)
+
+
+def closed_loop_fixed_point(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed the closed loop's own wins through the as-of auction, which must decide alike."""
+    contexts = R.valid_requests(requests(spark, data_dir))
+    loop = write_table(allocate(contexts, offers(spark, data_dir), DEFAULT_POLICY), new_path(spark, "closed_loop"))
+    categories = read_table(spark, data_dir, "campaigns").select(F.col("id").alias("winner_campaign_id"), "category")
+    wins = loop.where("outcome = 'FILLED'").join(categories, "winner_campaign_id")
+    impressions = wins.select(
+        F.col("log_id").alias("ingest_seq"), F.col("ts_millis").alias("ingest_ms"), "user_id",
+        F.col("winner_campaign_id").alias("campaign_id"), F.col("winner_creative_id").alias("creative_id"),
+        "category", F.col("winner_price").alias("price"), "ts_millis",
+    )
+    again = A.run_auction(
+        as_of_contexts(spark, contexts, impressions), offers(spark, data_dir), with_state=True, seed=DEFAULT_POLICY.seed
+    )
+    again = again.select(
+        "log_id", F.col("outcome").alias("replay_outcome"), F.col("winner_price").alias("replay_price"),
+        F.col("candidates_after_freq_compsep").alias("replay_after_freq_compsep"),
+        F.col("candidates_after_floor").alias("replay_after_floor"),
+    )
+    pairs = [
+        ("outcome", "replay_outcome"), ("winner_price", "replay_price"),
+        ("candidates_after_freq_compsep", "replay_after_freq_compsep"), ("candidates_after_floor", "replay_after_floor"),
+    ]
+    agree = F.lit(True)
+    for first, second in pairs:
+        agree = agree & F.col(first).eqNullSafe(F.col(second))
+    return loop.join(again, "log_id").select(
+        "log_id", "user_id", "outcome", "winner_campaign_id", "winner_price", "candidates_after_freq_compsep",
+        "candidates_after_floor", *[second for _, second in pairs], agree.alias("reproduced"),
+    )

@@ -37,6 +37,14 @@ def freq_call_latency_p95(spark: SparkSession, data_dir: str) -> DataFrame:
     return q.select("ts_ms", "outcome", "value")
 
 
+def send_lookup_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.send_lookup_latency(_rates(spark, data_dir), [0.5, 0.95, 0.99])
+
+
+def load_test_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.load_test_report(read_table(spark, data_dir, "metric_scrapes"))
+
+
 def candidates_surviving_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.mean_of_rates(
         _rates(spark, data_dir),

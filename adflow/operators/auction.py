@@ -137,9 +137,9 @@ def decide(
     """Run ``rules`` over each request's candidates and select a winner.
 
     ``contexts`` has one row per ``key`` with banner_w, banner_h and the request columns the
-    rules read. Returns the context columns plus ``survivors`` (counts after size matching and
-    after each rule, cumulative), ``first_empty`` (index into survivors of the first zero, null
-    if the auction filled) and the winner's offer columns prefixed ``winner_``.
+    rules read. Returns the context columns, without lists and maps, plus ``survivors`` (counts
+    after size matching and after each rule, cumulative), ``first_empty`` (index into survivors of
+    the first zero, null if the auction filled) and the winner's offer columns prefixed ``winner_``.
     """
     indexed = with_offer_index(offers)
     fits = offers_fit(indexed)
@@ -164,10 +164,10 @@ def decide_candidates(
     cand = cand.withColumn("_lv", F.when(F.col("offer_idx").isNotNull(), level(preds)))
     key_col = selection_key(F.col("bid_price"), tie_hash(seed, F.col(key), F.col("creative_id")))
     # A request's own columns are the same in all its rows. As grouping keys they leave only numbers
-    # to aggregate, which needs no sorting; maps can't be keys.
-    maps = {f.name for f in cand.schema if isinstance(f.dataType, T.MapType)}
-    same = [c for c in ctx_cols if c not in maps]
-    aggs = [F.first(c).alias(c) for c in ctx_cols if c in maps] + [F.count("offer_idx").alias("_n0")]
+    # to aggregate, which needs no sorting. Lists and maps serve the rules alone and end here.
+    nested = {f.name for f in cand.schema if isinstance(f.dataType, (T.ArrayType, T.MapType))}
+    same = [c for c in ctx_cols if c not in nested]
+    aggs = [F.count("offer_idx").alias("_n0")]
     aggs += [F.count_if(F.col("_lv") >= F.lit(k)).alias(f"_n{k}") for k in range(1, n + 1)]
     aggs.append(F.max_by("offer_idx", F.when(F.col("_lv") == F.lit(n), key_col)).alias("_win"))
     decided = cand.groupBy(key, *same).agg(*aggs)
@@ -302,6 +302,33 @@ def tied_top_bids(contexts: DataFrame, offers: DataFrame, rules: Sequence[tuple[
     )
 
 
+def campaign_forecast(contexts: DataFrame, offers: DataFrame, new: DataFrame) -> DataFrame:
+    """Per campaign of ``new``, the requests it would enter, survive stage by stage, and top.
+
+    contexts: requests with user state. offers: what competes, the new campaigns' creatives
+    included. new: ``campaign_id`` and further columns, which are kept. The creatives of a campaign
+    pass the same rules, so a request counts once for it. Tied top bids count for each campaign.
+    """
+    rules = [rule for _, rule in standard_rules(with_state=True)]
+    marked = offers.join(new.select("campaign_id", F.lit(True).alias("new")), "campaign_id", "left")
+    cand = candidate_rows(contexts, marked, keep_unmatched=False).withColumn("level", level(rules))
+    passed = F.col("level") == len(rules)
+    entered = F.when(F.col("new"), F.struct("campaign_id", "level", "bid_price"))
+    requests = cand.groupBy("log_id", "user_id").agg(
+        F.max(F.when(passed, F.col("bid_price"))).alias("top"), F.collect_set(entered).alias("entered")
+    )
+    tops = passed & (F.col("bid_price") == F.col("top"))
+    found = requests.select("user_id", "top", F.inline("entered")).groupBy("campaign_id").agg(
+        F.count("*").alias("matched"),
+        F.count_if(F.col("level") >= 1).alias("after_blocking"),
+        F.count_if(F.col("level") >= 2).alias("after_freq_compsep"),
+        F.count_if(passed).alias("after_floor"),
+        F.count_if(tops).alias("top_bid"),
+        F.countDistinct(F.when(tops, F.col("user_id"))).alias("users"),
+    )
+    return new.join(found, "campaign_id", "left").na.fill(0, found.columns[1:])
+
+
 def block_reason(category: Column, domain: Column) -> Column:
     """'category', 'advertiser' or 'both' for a blocked candidate, null if not blocked."""
     by_cat = in_list("bcat", category)

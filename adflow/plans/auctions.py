@@ -71,7 +71,7 @@ def floor_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decisions(spark: SparkSession, data_dir: str, seed: int = DEFAULT_POLICY.seed) -> DataFrame:
     """Wide decision rows for every valid request, without frequency state."""
-    return A.run_auction(_contexts(spark, data_dir), offers(spark, data_dir), with_state=False, seed=seed)
+    return A.run_auction(R.auction_requests(requests(spark, data_dir)), offers(spark, data_dir), with_state=False, seed=seed)
 
 
 def auction_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,9 +116,9 @@ def bid_response_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bid responses as JSON lines text files; returns the exported rows."""
     _, _, creatives = inventory_tables(spark, data_dir)
     resp = A.bid_responses(decisions(spark, data_dir), creatives)
-    path = new_path(spark, "bid_responses")
-    resp.select("json").write.text(path)
-    return write_table(resp, new_path(spark, "bid_response_index"))
+    stored = write_table(resp, new_path(spark, "bid_response_index"))
+    stored.select("json").write.text(new_path(spark, "bid_responses"))
+    return stored
 
 
 def tied_top_bids(spark: SparkSession, data_dir: str) -> DataFrame:

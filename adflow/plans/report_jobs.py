@@ -10,8 +10,10 @@ from adflow.operators import reports as RP
 from adflow.operators import requests as R
 from adflow.operators import state as S
 from adflow.plans.auctions import decisions
-from adflow.plans.common import offers, requests
-from adflow.plans.state_jobs import as_of_decisions
+from adflow.operators.inventory import flat_offers, inventory_snapshot
+from adflow.plans.common import inventory_tables, offers, requests
+from adflow.plans.state_jobs import as_of_contexts, as_of_decisions
+from adflow.sources.inventory_feed import apply_feed
 from adflow.sources.tables import read_table
 
 
@@ -92,3 +94,20 @@ def win_impression_reconciliation(spark: SparkSession, data_dir: str) -> DataFra
 def cap_overdelivery(spark: SparkSession, data_dir: str) -> DataFrame:
     windows = S.impression_window_counts(read_table(spark, data_dir, "impression_log"))
     return S.cap_overdelivery(windows, read_table(spark, data_dir, "campaigns"))
+
+
+def new_campaign_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the campaigns of the inventory feed would fare in the logged auctions. The stored
+    inventory is read only. Campaigns without a known advertiser compete in no auction."""
+    stored = inventory_tables(spark, data_dir)
+    _, inserted, _ = apply_feed(read_table(spark, data_dir, "inventory_feed"), *stored)
+    names = ("advertisers", "campaigns", "creatives")
+    advertisers, campaigns, creatives = (t.unionByName(inserted[n]) for n, t in zip(names, stored, strict=True))
+    known = advertisers.select(F.col("id").alias("advertiser_id"), F.lit(True).alias("known")).distinct()
+    new = inserted["campaigns"].join(known, "advertiser_id", "left").select(
+        F.col("id").alias("campaign_id"), "active", F.col("known").isNotNull().alias("advertiser_known")
+    )
+    unknown = new.where("not advertiser_known").select(F.col("campaign_id").alias("id"))
+    snapshot = inventory_snapshot(advertisers, campaigns.join(unknown, "id", "left_anti"), creatives)
+    contexts = as_of_contexts(spark, R.auction_requests(requests(spark, data_dir)), read_table(spark, data_dir, "impression_log"))
+    return A.campaign_forecast(contexts, flat_offers(snapshot), new)

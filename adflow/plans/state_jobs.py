@@ -101,7 +101,7 @@ def dump_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _stateful_contexts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests with their users' state, dealt by request again so that no candidate has to be."""
-    attached = S.attach_user_state(R.valid_requests(requests(spark, data_dir)), dump_state(spark, data_dir))
+    attached = S.attach_user_state(R.auction_requests(requests(spark, data_dir)), dump_state(spark, data_dir))
     return attached.repartition("log_id")
 
 
@@ -181,7 +181,7 @@ def as_of_contexts(spark: SparkSession, contexts: DataFrame, impression_log: Dat
 
 def as_of_decisions(spark: SparkSession, data_dir: str, mode: str | None = None) -> DataFrame:
     """Wide decision rows for every valid request, each with the state of its own time."""
-    contexts = R.valid_requests(requests(spark, data_dir))
+    contexts = R.auction_requests(requests(spark, data_dir))
     contexts = as_of_contexts(spark, contexts, read_table(spark, data_dir, "impression_log"), mode)
     return A.run_auction(contexts, offers(spark, data_dir), with_state=True, seed=DEFAULT_POLICY.seed)
 
@@ -214,13 +214,13 @@ def stream_auction(spark: SparkSession, data_dir: str) -> DataFrame:
 def closed_loop_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide each user's logged requests in time order, every win capping and separating
     that user's later requests once its window is visible."""
-    ctx = R.valid_requests(requests(spark, data_dir))
+    ctx = R.auction_requests(requests(spark, data_dir))
     return allocate(ctx, offers(spark, data_dir), DEFAULT_POLICY)
 
 
 def closed_loop_fixed_point(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed the closed loop's own wins through the as-of auction, which must decide alike."""
-    contexts = R.valid_requests(requests(spark, data_dir))
+    contexts = R.auction_requests(requests(spark, data_dir))
     loop = write_table(allocate(contexts, offers(spark, data_dir), DEFAULT_POLICY), new_path(spark, "closed_loop"))
     categories = read_table(spark, data_dir, "campaigns").select(F.col("id").alias("winner_campaign_id"), "category")
     wins = loop.where("outcome = 'FILLED'").join(categories, "winner_campaign_id")

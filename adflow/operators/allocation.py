@@ -12,8 +12,6 @@ categories follow the policy's history mode.
 
 from __future__ import annotations
 
-import hashlib
-
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -183,9 +181,3 @@ def _ship_with_tasks() -> None:
 
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     cloudpickle.register_pickle_by_value(adflow.config)
-
-
-def md5_key(seed: int, log_id: int, creative_id: str, bid: float) -> int:
-    """The selection key of ``auction.selection_key`` computed in Python (for checks)."""
-    h = int(hashlib.md5(f"{seed}|{log_id}|{creative_id}".encode()).hexdigest()[:7], 16)
-    return round(bid * 10_000) * (1 << 28) + h

@@ -25,7 +25,3 @@ def write_events(df: DataFrame, path: str, kind: str, partition_by: list[str] |
 def read_events(spark: SparkSession, path: str, kind: str) -> DataFrame:
     """Read Avro event files back with the declared schema."""
     return spark.read.format(AVRO_FORMAT).option("avroSchema", SCHEMAS[kind]).load(path)
-
-
-def auction_event_columns(df: DataFrame) -> DataFrame:
-    return df.select(*AUCTION_EVENT_COLUMNS)

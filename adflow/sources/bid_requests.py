@@ -151,37 +151,6 @@ def ingest_summary(flat: DataFrame) -> DataFrame:
     )
 
 
-def valid_nested_requests(parsed: DataFrame) -> DataFrame:
-    """Valid requests in the full nested schema with the protocol defaults filled in:
-    bidfloor 0.0, bidfloorcur 'USD', secure 0, cur ['USD'], empty bcat, badv and bapp."""
-    req = F.col("req")
-    empty = F.array().cast("array<string>")
-    imps = F.transform(
-        req["imp"],
-        lambda i: i.withField("bidfloor", F.coalesce(i["bidfloor"], F.lit(0.0)))
-        .withField("bidfloorcur", F.coalesce(i["bidfloorcur"], F.lit("USD")))
-        .withField("secure", F.coalesce(i["secure"], F.lit(0))),
-    )
-    return (
-        parsed.filter(F.col("reason").isNull())
-        .select(
-            "log_id",
-            F.col("received_ms").alias("ts_millis"),
-            req["id"].alias("id"),
-            imps.alias("imp"),
-            req["site"].alias("site"),
-            req["device"].alias("device"),
-            req["user"].alias("user"),
-            req["tmax"].alias("tmax"),
-            F.coalesce(req["cur"], F.array(F.lit("USD"))).alias("cur"),
-            F.coalesce(req["bcat"], empty).alias("bcat"),
-            F.coalesce(req["badv"], empty).alias("badv"),
-            F.coalesce(req["bapp"], empty).alias("bapp"),
-        )
-        .dropDuplicates(["log_id"])
-    )
-
-
 def rejected_lines(parsed: DataFrame, body_col: str = "body") -> DataFrame:
     """Quarantine rows: the raw line and why it was rejected."""
     return (

@@ -9,10 +9,10 @@ from adflow.config import DEFAULT_POLICY
 from adflow.operators import auction as A
 from adflow.operators import requests as R
 from adflow.plans.common import inventory_tables, offers, requests
-from adflow.schemas import DECISION_COLUMNS, IMPRESSION_AVRO_SCHEMA
+from adflow.schemas import DECISION_COLUMNS
 from adflow.session import new_path, write_table
 from adflow.sources import bid_requests as BR
-from adflow.sources.avro_events import AVRO_FORMAT, read_events, write_events
+from adflow.sources.avro_events import read_events, write_events
 from adflow.sources.tables import read_table
 
 
@@ -95,21 +95,12 @@ def auction_result_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def impression_events_emit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Impression events of every fill, written as Avro hash-partitioned by user id."""
-    imps = A.impression_events(decisions(spark, data_dir))
-    path = new_path(spark, "impression_events")
-    schema = _impression_with_log_id_schema()
-    keyed = imps.repartition(_partitions(spark), "user_id").sortWithinPartitions("user_id", "ts_millis")
-    keyed.write.format(AVRO_FORMAT).option("avroSchema", schema).save(path)
-    return spark.read.format(AVRO_FORMAT).option("avroSchema", schema).load(path).select(*imps.columns)
-
-
-def _impression_with_log_id_schema() -> str:
-    import json
-
-    s = json.loads(IMPRESSION_AVRO_SCHEMA)
-    s["fields"] = [{"name": "log_id", "type": "long"}] + s["fields"]
-    return json.dumps(s)
+    """Impression events of every fill, written as Avro in the impression schema and
+    hash-partitioned by user id. Returns the events with the ``log_id`` of their request."""
+    imps = write_table(A.impression_events(decisions(spark, data_dir)), new_path(spark, "filled_requests"))
+    events = imps.drop("log_id").repartition(_partitions(spark), "user_id").sortWithinPartitions("user_id", "ts_millis")
+    write_events(events, new_path(spark, "impression_events"), "impressions")
+    return imps
 
 
 def bid_response_export(spark: SparkSession, data_dir: str) -> DataFrame:

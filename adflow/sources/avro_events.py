@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adflow.schemas import AUCTION_EVENT_COLUMNS, AUCTION_RESULT_AVRO_SCHEMA, IMPRESSION_AVRO_SCHEMA
+from adflow.schemas import AUCTION_RESULT_AVRO_SCHEMA, IMPRESSION_AVRO_SCHEMA
 
 # Spark's built-in Avro file source, addressed by class name so that no short-name
 # registration is needed.

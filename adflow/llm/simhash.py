@@ -27,6 +27,8 @@ BITS = 64
 KEY_COST = 20
 #: In groups beyond this size, reached members leave the search instead of being compared by pairs.
 SMALL_GROUP = 64
+#: A bucket with more fingerprints than this is compared in blocks of about this size.
+BLOCK = 20_000
 
 
 def fingerprint(text: str, shingle: int) -> int:
@@ -212,22 +214,32 @@ def links_in_groups(starts: np.ndarray, prints: np.ndarray, distance: int) -> np
     return np.concatenate(out)
 
 
-def near_links(prints: DataFrame, distance: int) -> DataFrame:
+def near_links(prints: DataFrame, distance: int, block: int = BLOCK) -> DataFrame:
     """Links ``a``, ``b`` between nodes that connect all fingerprints within the distance.
 
-    prints: distinct ``fp`` with a ``node`` each.
+    prints: distinct ``fp`` with a ``node`` each. Fingerprints that agree under a mask are one
+    bucket. A task compares a bucket of up to ``block`` fingerprints at once. Larger ones are cut
+    into blocks, and every two blocks of a bucket meet in a task of their own.
     """
     masks = probe_masks(prints, distance)
     keys = F.array(*(_key(i, m) for i, m in enumerate(masks)))
     keyed = prints.select(F.explode(keys).alias("key"), "fp", "node").select("key.mask", "key.bits", "fp", "node")
+    bucket = ["mask", "bits"]
+    large = keyed.groupBy(*bucket).agg(F.ceil(F.count("*") / block).alias("blocks")).where("blocks > 1")
+    large = write_table(large, new_path(prints.sparkSession, "large_buckets"))
+
+    blocks = F.coalesce("blocks", F.lit(1)).cast("long")
+    own = F.pmod(F.xxhash64("fp"), blocks)
+    meetings = F.transform(F.sequence(F.lit(0).cast("long"), blocks - 1), lambda other: F.least(own, other) * blocks + F.greatest(own, other))
+    placed = keyed.join(large, bucket, "left").select(*bucket, F.explode(meetings).alias("meeting"), "fp", "node")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for starts, (_, _, fps, nodes) in whole_groups(batches, 2):
+        for starts, (_, _, _, fps, nodes) in whole_groups(batches, 3):
             found = links_in_groups(starts, fps.astype(np.int64).view(np.uint64), distance)
             yield pa.RecordBatch.from_pydict({"a": nodes[found[:, 0]], "b": nodes[found[:, 1]]})
 
-    order = ["mask", "bits"]
-    return keyed.repartition(*order).sortWithinPartitions(*order).mapInArrow(run, "a long, b long").distinct()
+    order = [*bucket, "meeting"]
+    return placed.repartition(*order).sortWithinPartitions(*order).mapInArrow(run, "a long, b long").distinct()
 
 
 def _key(number: int, bits: int) -> Column:

@@ -35,7 +35,8 @@ def test_components(spark):
     assert got == lowest({n for link in real for n in link}, real)
 
 
-def test_near_links_lose_no_connection(spark):
+@pytest.mark.parametrize("block", [simhash.BLOCK, 7])
+def test_near_links_lose_no_connection(spark, block):
     rng = random.Random(3)
     prints = {0}
     while len(prints) < 400:
@@ -46,7 +47,7 @@ def test_near_links_lose_no_connection(spark):
     listed = sorted(prints)
     signed = [p - (1 << 64) if p >> 63 else p for p in listed]
     df = spark.createDataFrame([(p, k) for k, p in enumerate(signed)], "fp long, node long")
-    found = [(r.a, r.b) for r in simhash.near_links(df, 3).collect()]
+    found = [(r.a, r.b) for r in simhash.near_links(df, 3, block).collect()]
     near = [(a, b) for a in range(len(listed)) for b in range(a) if (listed[a] ^ listed[b]).bit_count() <= 3]
     assert lowest(range(400), found) == lowest(range(400), near)
     assert all((listed[a] ^ listed[b]).bit_count() <= 3 for a, b in found)

@@ -161,6 +161,38 @@ def win_history(windows: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFram
     return kept.withColumn("size", F.count(F.lit(1)).over(by_user).cast("int")).drop("_latest")
 
 
+def roll_forward(
+    counters: DataFrame, history: DataFrame, windows: DataFrame, since_ms: int, until_ms: int, policy: Policy = DEFAULT_POLICY
+) -> tuple[DataFrame, DataFrame]:
+    """Counters and win history at ``until_ms``, from those at ``since_ms`` and newer windows.
+
+    counters: user_id, campaign_id, count and expires_at_ms (null: never). history: user_id,
+    campaign_id, category, score_ms. Windows that ended by ``since_ms`` are in the state already and
+    are passed over. A window adds to its counter, or starts it anew if that expired before the
+    window's end, and restarts the expiry. Histories are trimmed only for users with new windows.
+    """
+    new = windows.where((F.col("window_end_ms") > since_ms) & (F.col("window_end_ms") <= until_ms))
+    key = ["user_id", "campaign_id"]
+    writes = counters.select(*key, F.lit(since_ms).cast("long").alias("at"), F.col("count").cast("long"), "expires_at_ms").union(
+        new.select(*key, "window_end_ms", "count", F.col("window_end_ms") + F.lit(policy.counter_ttl_ms))
+    )
+    in_time = Window.partitionBy(*key).orderBy("at")
+    expired = F.coalesce(F.lag("expires_at_ms").over(in_time) < F.col("at"), F.lit(False))
+    lives = writes.withColumn("_new_life", expired.cast("int")).withColumn("_life", F.sum("_new_life").over(in_time))
+    lives = lives.groupBy(*key, "_life").agg(F.sum("count").alias("count"), F.max_by("expires_at_ms", "at").alias("expires_at_ms"))
+    # A life that another one followed had expired by then, so at most the last one is left.
+    live = lives.where(F.col("expires_at_ms").isNull() | (F.col("expires_at_ms") >= until_ms)).drop("_life")
+
+    member = [*key, "category"]
+    entries = history.select(*member, "score_ms", F.lit(None).cast("long").alias("_won")).union(
+        new.select(*member, "window_end_ms", "window_end_ms")
+    )
+    entries = entries.groupBy(*member).agg(F.max("score_ms").alias("score_ms"), F.max("_won").alias("_won"))
+    entries = entries.withColumn("_latest", F.max("_won").over(Window.partitionBy("user_id")))
+    kept = F.col("_latest").isNull() | (F.col("score_ms") > F.col("_latest") - F.lit(policy.history_ms))
+    return live, entries.where(kept).select(*member, "score_ms")
+
+
 def recent_categories(history: DataFrame) -> DataFrame:
     """Per user: distinct categories sorted by code point, and the number of history rows."""
     per_cat = history.groupBy("user_id", "category").agg(F.count(F.lit(1)).alias("_n"))

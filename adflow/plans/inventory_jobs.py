@@ -14,6 +14,7 @@ from adflow.session import new_path, write_table
 from adflow.sources import inventory_db as DB
 from adflow.sources import inventory_feed as FEED
 from adflow.sources.tables import read_table
+from adflow.sources.versions import publish
 
 # Defaults of the snapshot gauges: loaded at the start of the logged days, read at their end.
 SNAPSHOT_LOADED_AT_MS = 1_772_409_600_000
@@ -48,16 +49,14 @@ def inventory_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cascade_delete_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delete inactive campaigns and their creatives; writes both tables back and returns the
-    remaining (table_name, id) rows."""
-    _, campaigns, creatives = inventory_tables(spark, data_dir)
+    """Delete inactive campaigns and their creatives; stores the inventory without them and
+    returns the remaining (table_name, id) rows."""
+    advertisers, campaigns, creatives = inventory_tables(spark, data_dir)
     gone = campaigns.filter(~F.col("active")).select("id")
     kept_c, kept_cr = INV.cascade_delete(campaigns, creatives, gone)
-    root = new_path(spark, "inventory")
-    kept_c = write_table(kept_c, f"{root}/campaigns")
-    kept_cr = write_table(kept_cr, f"{root}/creatives")
-    return kept_c.select(F.lit("campaigns").alias("table_name"), "id").unionByName(
-        kept_cr.select(F.lit("creatives").alias("table_name"), "id")
+    stored = publish(spark, "inventory", {"advertisers": advertisers, "campaigns": kept_c, "creatives": kept_cr})
+    return stored["campaigns"].select(F.lit("campaigns").alias("table_name"), "id").unionByName(
+        stored["creatives"].select(F.lit("creatives").alias("table_name"), "id")
     )
 
 
@@ -75,13 +74,11 @@ def inventory_db_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def inventory_seed_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the CSV feed; appends inserted rows to new versions of the three tables and
-    writes the quarantine of rejected lines."""
+    """Apply the CSV feed; stores the inventory with the inserted rows, the quarantine of rejected
+    lines and every line's status."""
     advertisers, campaigns, creatives = inventory_tables(spark, data_dir)
     feed = read_table(spark, data_dir, "inventory_feed")
     status, inserted, quarantine = FEED.apply_feed(feed, advertisers, campaigns, creatives)
-    root = new_path(spark, "inventory")
-    for name, stored in (("advertisers", advertisers), ("campaigns", campaigns), ("creatives", creatives)):
-        stored.unionByName(inserted[name]).write.parquet(f"{root}/{name}")
-    quarantine.write.parquet(f"{root}/feed_quarantine")
-    return write_table(status, f"{root}/feed_status")
+    before = {"advertisers": advertisers, "campaigns": campaigns, "creatives": creatives}
+    tables = {name: stored.unionByName(inserted[name]) for name, stored in before.items()}
+    return publish(spark, "inventory", tables | {"feed_quarantine": quarantine, "feed_status": status})["feed_status"]

@@ -16,11 +16,14 @@ from adflow.schemas import DECISION_COLUMNS
 from adflow.session import new_path, write_table
 from adflow.sources import kv_state as KV
 from adflow.sources.tables import read_table
+from adflow.sources.versions import publish, published
 from adflow.streaming.impressions import run_impression_stream
 from adflow.streaming.sources import table_glob, topic_stream
 
 # End of the two days the landed logs cover (2026-03-04T00:00:00Z), in epoch ms.
 DEFAULT_AS_OF_MS = 1_772_582_400_000
+# When the landed state dump was taken (2026-03-02T00:00:00Z).
+DUMPED_AT_MS = 1_772_409_600_000
 
 
 def state_import(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,12 +73,55 @@ def _batch_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frequency_state_rebuild(spark: SparkSession, data_dir: str, as_of_ms: int = DEFAULT_AS_OF_MS) -> DataFrame:
     """Rebuild counters and win history from the whole impression log as of ``as_of_ms``, and
-    replace both state tables."""
+    replace the stored frequency state."""
     windows = write_table(_batch_windows(spark, data_dir), new_path(spark, "window_counts"))
     counters = S.counters_as_of(windows, as_of_ms, DEFAULT_POLICY)
     history = S.win_history(windows.filter(F.col("window_end_ms") <= as_of_ms), DEFAULT_POLICY)
-    write_table(history, new_path(spark, "win_history"))
-    return write_table(counters, new_path(spark, "counters"))
+    counters = counters.withColumn("expires_at_ms", F.col("last_write_ms") + F.lit(DEFAULT_POLICY.counter_ttl_ms))
+    return store_state(spark, counters, history.drop("size"), as_of_ms)[0].drop("expires_at_ms")
+
+
+def store_state(spark: SparkSession, counters: DataFrame, history: DataFrame, as_of_ms: int) -> tuple[DataFrame, DataFrame]:
+    """Replace the stored frequency state: both tables, and the time up to which windows are in it."""
+    as_of = spark.range(1).select(F.lit(as_of_ms).cast("long").alias("as_of_ms"))
+    written = publish(spark, "frequency_state", {"counters": counters, "history": history, "as_of": as_of})
+    return written["counters"], written["history"]
+
+
+def stored_state(spark: SparkSession) -> tuple[DataFrame, DataFrame, int] | None:
+    """The stored counters and win history, and the time they hold for; None if there are none."""
+    found = published(spark, "frequency_state", ["counters", "history", "as_of"])
+    return found and (found[0], found[1], found[2].first().as_of_ms)
+
+
+def advance_state(
+    spark: SparkSession, state: tuple[DataFrame, DataFrame, int], impression_log: DataFrame, until_ms: int
+) -> tuple[DataFrame, DataFrame]:
+    """Carry a state forward to ``until_ms`` and store it, for the next run to start from.
+
+    Only impressions since the state's own time are read: an older one can't make a newer one late.
+    Windows that the state holds already aren't counted again, so a repeated run changes nothing.
+    """
+    counters, history, since_ms = state
+    recent = impression_log.where(F.col("ts_millis") >= since_ms - DEFAULT_POLICY.window_ms)
+    windows = write_table(S.impression_window_counts(recent, DEFAULT_POLICY), new_path(spark, "window_counts"))
+    counters, history = S.roll_forward(counters, history, windows, since_ms, until_ms, DEFAULT_POLICY)
+    return store_state(spark, counters, history, max(since_ms, until_ms))
+
+
+def frequency_state_roll_forward(spark: SparkSession, data_dir: str, until_ms: int = DEFAULT_AS_OF_MS) -> DataFrame:
+    """Carry the dumped frequency state forward over the impressions logged since the dump."""
+    kv = read_table(spark, data_dir, "kv_dump")
+    counters = KV.import_counters(kv, keep=("ttl_ms",)).withColumn("expires_at_ms", F.col("ttl_ms") + F.lit(DUMPED_AT_MS))
+    dumped = (counters, KV.import_history(kv), DUMPED_AT_MS)
+    counters, history = advance_state(spark, dumped, read_table(spark, data_dir, "impression_log"), until_ms)
+    nothing = F.lit(None)
+    return counters.select(
+        F.lit("counter").alias("kind"), "user_id", "campaign_id", nothing.cast("string").alias("category"), "count",
+        "expires_at_ms", nothing.cast("long").alias("score_ms"),
+    ).union(history.select(
+        F.lit("history"), "user_id", "campaign_id", "category", nothing.cast("long"), nothing.cast("long"), "score_ms"
+    ))
 
 
 def win_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,8 @@
 import pytest
 from pyspark.sql import functions as F
 
+from adflow.plans import inventory_jobs
+from adflow.sources.versions import published
 from adflow.operators import inventory as INV
 from adflow.sources import inventory_feed as FEED
 from adflow.sources.tables import read_table
@@ -97,3 +99,13 @@ def test_advertiser_line_with_an_inserted_id_is_skipped_whatever_its_domain(spar
     status, _, _ = FEED.apply_feed(feed, adv, camps, camps)
     got = {r.line_no: r.status for r in status.collect()}
     assert got == {2: "inserted", 3: "skipped", 4: "rejected", 5: "rejected", 6: "inserted", 7: "inserted", 8: "skipped"}
+
+
+def test_stored_inventory_is_replaced_as_a_whole(spark, sf001):
+    left = {(r.table_name, r.id) for r in inventory_jobs.cascade_delete_campaigns(spark, sf001).collect()}
+    campaigns, creatives = published(spark, "inventory", ["campaigns", "creatives"])
+    assert {("campaigns", r.id) for r in campaigns.collect()} | {("creatives", r.id) for r in creatives.collect()} == left
+    inventory_jobs.inventory_seed_load(spark, sf001)
+    (again,) = published(spark, "inventory", ["campaigns"])
+    assert again.count() > campaigns.count()
+    assert published(spark, "nothing_yet", ["campaigns"]) is None

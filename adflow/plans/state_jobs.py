@@ -17,6 +17,7 @@ from adflow.session import new_path, write_table
 from adflow.sources import kv_state as KV
 from adflow.sources.tables import read_table
 from adflow.sources.versions import publish, published
+from adflow.streaming.closed_loop import run_closed_loop
 from adflow.streaming.impressions import run_impression_stream
 from adflow.streaming.sources import table_glob, topic_stream
 
@@ -264,6 +265,16 @@ def closed_loop_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     return allocate(ctx, offers(spark, data_dir), DEFAULT_POLICY)
 
 
+def closed_loop_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The closed loop over the bid log read as a stream, whatever the order of its lines."""
+    log = read_table(spark, data_dir, "bid_log")
+    stream = topic_stream(spark, log.schema, table_glob(data_dir, "bid_log"))
+    root = new_path(spark, "closed_loop_stream")
+    inventory = write_table(offers(spark, data_dir), f"{root}/offers")
+    sink = run_closed_loop(stream, root, f"{root}/_checkpoint", inventory, DEFAULT_POLICY)
+    return sink.decisions(spark).select(*DECISION_COLUMNS)
+
+
 def closed_loop_fixed_point(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed the closed loop's own wins through the as-of auction, which must decide alike."""
     contexts = R.auction_requests(requests(spark, data_dir))

@@ -32,6 +32,12 @@ def _batch_dirs(spark: SparkSession, root: str) -> list[int]:
     return sorted(ids)
 
 
+def read_batches(spark: SparkSession, folder: str, below: int | None = None) -> DataFrame | None:
+    """What all batches, or those before ``below``, wrote to ``folder``; None if there are none."""
+    paths = [f"{folder}/batch_id={i}" for i in _batch_dirs(spark, folder) if below is None or i < below]
+    return spark.read.option("basePath", folder).parquet(*paths) if paths else None
+
+
 class ImpressionStateSink:
     """foreachBatch sink keeping windowed counts, counters and win history under ``root``.
 
@@ -46,17 +52,10 @@ class ImpressionStateSink:
         self.policy = policy
         self.keep_state = keep_state
 
-    def _read(self, spark, kind: str, below: int | None = None):
-        ids = [i for i in _batch_dirs(spark, f"{self.root}/{kind}") if below is None or i < below]
-        if not ids:
-            return None, ids
-        paths = [f"{self.root}/{kind}/batch_id={i}" for i in ids]
-        return spark.read.option("basePath", f"{self.root}/{kind}").parquet(*paths), ids
-
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         policy = self.policy
-        marks, _ = self._read(spark, "marks", below=batch_id)
+        marks = read_batches(spark, f"{self.root}/marks", below=batch_id)
         carry = None
         if marks is not None:
             carry = marks.agg(F.max("max_ts")).first()[0]
@@ -77,7 +76,7 @@ class ImpressionStateSink:
 
     def windows(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
         """Windowed counts merged over every batch written so far (or up to ``upto``)."""
-        parts, _ = self._read(spark, "partials", below=None if upto is None else upto + 1)
+        parts = read_batches(spark, f"{self.root}/partials", below=None if upto is None else upto + 1)
         if parts is None:
             return spark.createDataFrame(
                 [], "user_id string, campaign_id string, window_end_ms bigint, category string, count bigint"

@@ -7,6 +7,8 @@ from adflow.operators import state as S
 from adflow.plans import event_jobs, state_jobs
 from adflow.schemas import AUCTION_EVENT_COLUMNS
 from adflow.sources.tables import read_table
+from adflow.plans.common import offers
+from adflow.streaming.closed_loop import run_closed_loop
 from adflow.streaming.impressions import run_impression_stream
 from adflow.streaming.sources import topic_stream
 
@@ -45,6 +47,31 @@ def test_stream_auction_equals_batch(spark, sf001):
     assert _same(a, b)
 
 
+def test_closed_loop_stream_equals_batch_with_late_lines_and_a_restart(spark, sf001):
+    log = read_table(spark, sf001, "bid_log")
+    landing, root = tempfile.mkdtemp(prefix="adflow-topic-"), tempfile.mkdtemp(prefix="adflow-loop-")
+    inventory = offers(spark, sf001)
+
+    def land(name, which):
+        log.where(which).coalesce(1).write.parquet(f"{landing}/{name}")
+
+    def run():
+        stream = topic_stream(spark, log.schema, f"{landing}/part*", max_files_per_trigger=1)
+        return run_closed_loop(stream, root, f"{root}/_checkpoint", inventory)
+
+    land("part0", "log_id % 3 = 2")
+    run()
+    land("part1", "log_id % 3 = 0 or log_id % 6 = 2")  # half of the first lines once more
+    land("part2", "log_id % 3 = 1")
+    sink = run()
+    batch = state_jobs.closed_loop_allocation(spark, sf001)
+    assert _same(sink.decisions(spark).select(*batch.columns), batch)
+    wins = batch.where("outcome = 'FILLED' and user_id <> ''").withColumnRenamed("winner_campaign_id", "campaign_id")
+    windows = S.window_counts(wins.withColumn("category", F.lit("")))
+    columns = ["user_id", "campaign_id", "count", "last_write_ms"]
+    assert _same(sink.state(spark, "counters").select(*columns), S.frequency_counters(windows).select(*columns))
+
+
 def test_avro_round_trip_keeps_rows(spark, odd):
     back = event_jobs.event_avro_roundtrip(spark, odd)
     src = read_table(spark, odd, "auction_events").select(*AUCTION_EVENT_COLUMNS)

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Characters of text that are merged together. It bounds the memory of a task.
-GROUP_CHARS = 3_000_000
+GROUP_CHARS = 1_000_000
 
 NO_RANK = 0xFFFF
 

@@ -2,8 +2,8 @@
 
 Lines are normalised and hashed. For each source, a line's distinct documents are counted. Lines
 above the limit are boilerplate and are taken off; a document of which too little is left is
-rejected. Copies of one document count as one: what tells a line's documents apart is the words
-that touch the line, which copies share and unrelated documents don't.
+rejected. Exact copies of one document count as one: a line's documents are told apart by the words
+of their whole text.
 """
 
 from __future__ import annotations
@@ -43,11 +43,15 @@ def repeated_window_words(words: list[bytes]) -> int:
     return int(np.count_nonzero(np.cumsum(steps)))
 
 
-def measure(text: str) -> tuple[int, int, int, int, int, list[dict]]:
-    """Words, their code points, symbols, repeated lines, repeated window words, and the lines.
+def words_hash(words: list[bytes]) -> int:
+    """A signed hash of words, whatever their case and the white space between them."""
+    return xxhash.xxh64_intdigest(b" ".join(words).lower()) - (1 << 63)
 
-    A line has the hash of its lower-cased words, their number, and the hash of the two words on
-    either side of it.
+
+def measure(text: str) -> tuple[int, int, int, int, int, int, list[dict]]:
+    """Words, their code points, symbols, repeated lines, repeated window words, a hash, and the lines.
+
+    The hash is that of all lower-cased words. A line has the hash of its own and their number.
     """
     words: list[bytes] = []
     spans: list[tuple[int, int]] = []
@@ -63,19 +67,18 @@ def measure(text: str) -> tuple[int, int, int, int, int, list[dict]]:
         words += own
     lines = {}
     for start, end in spans:
-        line = xxhash.xxh64_intdigest(b" ".join(words[start:end]).lower())
-        around = xxhash.xxh64_intdigest(b" ".join(words[max(0, start - 2) : start] + [b"\n"] + words[end : end + 2]))
+        line = words_hash(words[start:end])
         if line in lines:
             lines[line]["words"] += end - start
         else:
-            lines[line] = {"line": line - (1 << 63), "words": end - start, "around": around - (1 << 63)}
+            lines[line] = {"line": line, "words": end - start}
     characters = len(text) - sum(map(text.count, WHITE))
     symbols = sum(map(text.count, SYMBOLS))
-    return len(words), characters, symbols, repeated, repeated_window_words(words), list(lines.values())
+    return len(words), characters, symbols, repeated, repeated_window_words(words), words_hash(words), list(lines.values())
 
 
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-LINES = pa.list_(pa.struct([("line", pa.int64()), ("words", pa.int64()), ("around", pa.int64())]))
+LINES = pa.list_(pa.struct([("line", pa.int64()), ("words", pa.int64())]))
 
 
 def judge_documents(
@@ -90,7 +93,7 @@ def judge_documents(
     docs needs ``doc_id``, ``source`` (the host) and ``text``; other columns are ignored, whatever
     their names. Returns one row for each document: ``doc_id``, the measures, ``base_failed`` (too
     few words, or too many in repeated windows), ``left_words`` (outside lines that more than
-    ``max_line_documents`` of the source's documents share) and ``kept``. Rejected are documents
+    ``max_line_documents`` different documents of the source share) and ``kept``. Rejected are documents
     that fail and those with less than ``min_left_percent`` of their words left. A null text has no
     words and fails. Rows with no source form one source. Repeated rows get equal verdicts.
     """
@@ -102,16 +105,17 @@ def judge_documents(
                 part = batch.slice(start, 500)
                 found = list(zip(*(measure(t or "") for t in part.column(2).to_pylist()), strict=True))
                 columns = [*part.columns[:2], *(pa.array(c, pa.int64()) for c in found[:-1]), pa.array(found[-1], LINES)]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "source", *MEASURES, "lines"])
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "source", *MEASURES, "content", "lines"])
 
     source = F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("")).alias("source")
     given = docs.select(F.col("doc_id").cast("long"), source, F.col("text").cast("string"))
-    schema = f"doc_id long, source string, {', '.join(f'{m} long' for m in MEASURES)}, lines array<struct<line:long,words:long,around:long>>"
+    schema = f"doc_id long, source string, {', '.join(f'{m} long' for m in MEASURES)}, content long, lines array<struct<line:long,words:long>>"
     measured = given.mapInArrow(run, schema).withColumn("row", F.monotonically_increasing_id())
     measured = write_table(measured, new_path(spark, "measured_documents"))
 
-    lines = measured.select("row", F.xxhash64("source").alias("host"), F.explode("lines").alias("l")).select("row", "host", "l.*")
-    shared = lines.groupBy("host", "line").agg(F.countDistinct("around").alias("documents"))
+    lines = measured.select("row", "content", F.xxhash64("source").alias("host"), F.explode("lines").alias("l"))
+    lines = lines.select("row", "content", "host", "l.*")
+    shared = lines.groupBy("host", "line").agg(F.countDistinct("content").alias("documents"))
     shared = write_table(shared.where(F.col("documents") > max_line_documents).select("host", "line"), new_path(spark, "shared_lines"))
     off = lines.join(shared, ["host", "line"]).groupBy("row").agg(F.sum("words").alias("off"))
 

@@ -141,6 +141,15 @@ def test_shared_lines_are_taken_off(spark):
     assert quality.judge_documents(docs.limit(0)).count() == 0
 
 
+def test_every_line_of_a_shared_footer_is_taken_off(spark):
+    footer = "\n".join(" ".join(f"{name}{i}" for i in range(30)) for name in ("terms", "contact", "imprint", "owner"))
+    rows = [(k, "h", f"own{k} text{k} here{k}\n{footer}") for k in range(12)]
+    rows += [(100 + k, "few", f"own{k} text{k} here{k}\n{footer}") for k in range(10)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    got = {r.doc_id: (r.left_words, r.kept) for r in quality.judge_documents(docs, max_line_documents=10).collect()}
+    assert got == {k: (3, False) for k in range(12)} | {100 + k: (123, True) for k in range(10)}
+
+
 def test_toxicity_on_held_out_documents(spark, data_root):
     folder = f"{data_root}/sf0.1"
     docs, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))

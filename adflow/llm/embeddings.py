@@ -68,7 +68,6 @@ def spanning_links(near: np.ndarray) -> list[tuple[int, int]]:
 def near_vectors(
     vectors: DataFrame,
     least: float = 0.9,
-    design_cosine: float = 0.95,
     design_recall: float = 0.99,
     sample_rows: int = 10_000,
 ) -> DataFrame:
@@ -81,8 +80,8 @@ def near_vectors(
     zero, or hold a null or non-finite number, have no links. Shorter vectors count as if filled
     up with zeros. Equal vectors are compared once, however many there are.
 
-    The tables are planned to find ``design_recall`` of the pairs at ``design_cosine``, more of
-    nearer ones. The rotation is learned from ``sample_rows`` vectors; all vectors are indexed.
+    The tables are planned to find ``design_recall`` of the pairs at a cosine of ``least``, however
+    many vectors there are, and more of nearer ones. The rotation is learned from ``sample_rows`` vectors; all vectors are indexed.
     """
     spark = vectors.sparkSession
     numbers = F.col("embedding").cast("array<double>")
@@ -99,7 +98,7 @@ def near_vectors(
     if not n:
         return every.select("vec_id", F.lit(0).cast("long").alias("n_links"), alone, F.lit(True).alias("kept"))
     picked = classes.orderBy(F.xxhash64("node")).limit(sample_rows).select("vector").collect()
-    bits, tables = table_plan(n, design_cosine, design_recall)
+    bits, tables = table_plan(n, least, design_recall)
     rotations = learn_rotations(unit([r.vector for r in picked], width), math.ceil(bits * tables / width))
     powers = 1 << np.arange(bits, dtype=np.int64)
 

@@ -151,6 +151,17 @@ def test_near_vectors_against_brute_force(spark, monkeypatch):
     assert all((got[k].n_links, got[k].component_id, got[k].kept) == (0, k, True) for k in range(900, 905))
 
 
+def test_pairs_just_above_the_least_cosine_are_found(spark):
+    rng = np.random.default_rng(2)
+    a, b = rng.standard_normal((2, 4000, 64))
+    a /= np.linalg.norm(a, axis=1)[:, None]
+    b -= (a * b).sum(axis=1)[:, None] * a
+    b /= np.linalg.norm(b, axis=1)[:, None]
+    x = np.vstack([a, 0.905 * a + np.sqrt(1 - 0.905**2) * b])  # each has one other at a cosine of 0.905
+    df = spark.createDataFrame([(k, v) for k, v in enumerate(x.tolist())], "vec_id long, embedding array<double>")
+    assert embeddings.near_vectors(df, least=0.9).where("n_links = 1").count() >= 0.98 * len(x)
+
+
 def test_pipeline_stages_take_odd_tables(spark, odd):
     docs = spark.read.parquet(f"{odd}/documents.parquet")
     docs = docs.union(docs.limit(5)).union(docs.limit(5).withColumn("doc_id", F.lit(None).cast("long")))

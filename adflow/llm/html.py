@@ -44,6 +44,8 @@ BY_WORD = dict.fromkeys(
     "widget copyright search complementary contentinfo alert".split(),
     -8.0,
 ) | dict.fromkeys("article content story entry post main".split(), 1.5)
+# Words of what readers write, which can be longer than the text they write about.
+DISCUSSION = {"comment", "comments", "reply", "replies", "disqus", "respond"}
 
 
 @dataclass
@@ -52,6 +54,23 @@ class Block:
     parent: int
     evidence: float
     linked: float
+    doubts: tuple[Doubt, ...] = ()
+
+
+@dataclass(eq=False)
+class Doubt:
+    """An element whose class, id or role has a word of boilerplate.
+
+    The word can also say what stands beside the text ("has-sidebar") or what it is about
+    ("category-search"). So it doesn't count if the element holds more than ``most`` of all that
+    would be content without such words. Half is enough around an article or main element, unless
+    the word is one of discussion.
+    """
+
+    evidence: float
+    discussion: bool
+    most: float = 0.9
+    held: float = 0.0
 
 
 def blocks(html: str) -> list[Block]:
@@ -60,13 +79,13 @@ def blocks(html: str) -> list[Block]:
     text: list[str] = []
     linked = size = 0
     in_link = False
-    stack: list[tuple[str, int, float]] = [("", 0, 0.0)]
+    stack: list[tuple[str, int, float, tuple[Doubt, ...]]] = [("", 0, 0.0, ())]
     elements = 0
 
     def end_block() -> None:
         nonlocal linked, size, in_link
         if size and (whole := " ".join(unescape("".join(text)).split())):
-            out.append(Block(whole, stack[-1][1], stack[-1][2], linked / size))
+            out.append(Block(whole, *stack[-1][1:3], linked / size, stack[-1][3]))
         text.clear()
         linked = size = 0
         in_link = False
@@ -109,16 +128,36 @@ def blocks(html: str) -> list[Block]:
             continue
         elements += 1
         evidence = BY_TAG.get(name, 0.0)
-        if name == "header" and any(tag in ("article", "main") for tag, _, _ in stack):
+        if name == "header" and any(tag in ("article", "main") for tag, *_ in stack):
             evidence = 0.0  # a heading of the article, not of the page
+        doubts = stack[-1][3]
         if name not in ("html", "body"):
             words = {w.lower() for names in _NAMES.findall(found[3]) for w in _WORD.findall("".join(names))}
-            evidence += min((BY_WORD[w] for w in words & BY_WORD.keys()), default=0.0)
-        stack.append((name, elements, stack[-1][2] + evidence))
+            said = {BY_WORD[w] for w in words & BY_WORD.keys()}
+            good = max({0.0} | said)
+            evidence += good
+            if said and min(said) < 0:
+                doubts += (Doubt(min(said) - good, bool(words & DISCUSSION)),)
+        if name in ("article", "main"):
+            for doubt in doubts:
+                doubt.most = 0.9 if doubt.discussion else 0.5
+        stack.append((name, elements, stack[-1][2] + evidence, doubts))
     end_block()
+    weigh_doubts(out)
     return out
 
 
+def weigh_doubts(found: list[Block]) -> None:
+    """Add to each block's evidence what the words of its elements say, where they count."""
+    worth = [max(0.0, content_score(block)) * len(block.text) for block in found]
+    for block, value in zip(found, worth, strict=True):
+        for doubt in block.doubts:
+            doubt.held += value
+    total = sum(worth)
+    for block in found:
+        block.evidence += sum(d.evidence for d in block.doubts if d.held <= d.most * total)
+
+
 def content_score(block: Block) -> float:
     """Above 0: likelier content. Long text with few links is; so is what its elements say."""
     return block.evidence + min(len(block.text), 300) / 150 - 0.5 - 3.0 * block.linked

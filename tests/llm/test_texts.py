@@ -101,6 +101,23 @@ def test_page_text(spark):
     assert {r.page_id: r.text for r in got} == {1: text, 2: "", 3: "", 4: "", 5: ""}
 
 
+@pytest.mark.parametrize(
+    "before, after",
+    [
+        ('<div class="layout has-sidebar"><article>', "</article>{}</div>"),
+        ('<article class="post category-search comments-open">', "</article>{}"),
+        ('<div class="page with-sidebar"><div>', "</div>{}</div>"),
+    ],
+)
+def test_words_of_a_wrapper_do_not_hide_the_text(before, after):
+    text = [f"Paragraph {k} of a text that goes on for a while, so that it is plainly what the page is about." for k in range(6)]
+    beside = '<div class="sidebar"><p>Other things to read, none of which belong to the text.</p></div>'
+    comments = '<div id="comments"><p>A reader says something long and winding about the text here.</p></div>'
+    page = f"<body><nav><a href=/>Home</a></nav>{before}<p>{'<p>'.join(text)}{after.format(beside)}<footer>us</footer>"
+    assert html.main_text(page) == "\n".join(text)
+    assert html.main_text(f"<body><article><p>{'<p>'.join(text)}</article>{beside}{comments * 20}") == "\n".join(text)
+
+
 def test_minimum_cut_equals_brute_force():
     rng = random.Random(5)
     for _ in range(40):

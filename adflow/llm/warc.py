@@ -202,21 +202,40 @@ def loser_tree(runs: list[Iterator], key: Callable) -> Iterator:
         play(run)
 
 
+def captures_before(ranged: DataFrame) -> dict[int, tuple[str, int]]:
+    """For each range, its first URL key and how many captures of it lie in earlier ranges."""
+    sizes = ranged.groupBy("range", "url_key").agg(F.count("*").alias("n")).groupBy("range")
+    ends = sizes.agg(F.min(F.struct("url_key", "n")), F.max(F.struct("url_key", "n"))).collect()
+    found, url, count = {}, None, 0
+    for number, (first, _), (last, n) in sorted(ends):
+        count = count if first == url else 0
+        found[number] = first, count
+        url, count = last, n + (count if last == first else 0)
+    return found
+
+
 def merge_runs(lines: DataFrame) -> DataFrame:
     """All index lines in the order of URL key, capture time and page, with ``capture_no``.
 
     The result's partitions follow one another in that order, and so do the rows inside them.
-    ``capture_no`` counts the captures of one URL key within a partition from 1 on. A URL with very
-    many captures is cut by capture time, so it needs no task of its own.
+    ``capture_no`` counts all captures of one URL key from 1 on. A URL with very many captures is cut
+    by capture time, so it needs no task of its own; each part goes on from those before it.
     """
     spark = lines.sparkSession
     order = ["url_key", "captured", "page_id"]
     runs = write_table(lines.withColumn("run", F.spark_partition_id()).sortWithinPartitions(*order), new_path(spark, "index_runs"))
+    ranged = runs.repartitionByRange(*order).sortWithinPartitions("run", *order)
+    # Stored with its partitions as they are: the bounds of ranges can differ each time they are drawn.
+    ranged = ranged.select(*NAMES, "run", F.spark_partition_id().alias("range")).checkpoint()
+    before = captures_before(ranged)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # The parts of the runs that lie in this range, each still in order.
         parts: dict[int, list[pa.RecordBatch]] = {}
+        last, count = None, 0
         for batch in batches:
+            if batch.num_rows:
+                last, count = before[batch.column(len(NAMES) + 1)[0].as_py()]
             numbers = batch.column(len(NAMES)).to_numpy()
             cuts = [0, *((numbers[1:] != numbers[:-1]).nonzero()[0] + 1).tolist(), len(numbers)]
             for start, end in zip(cuts, cuts[1:], strict=False):
@@ -228,7 +247,7 @@ def merge_runs(lines: DataFrame) -> DataFrame:
                 for start in range(0, batch.num_rows, 1_000):
                     yield from zip(*(c.to_pylist() for c in batch.slice(start, 1_000).columns), strict=True)
 
-        merged, out, last, count = loser_tree([rows(parts[k]) for k in sorted(parts)], lambda row: row[:3]), [], None, 0
+        merged, out = loser_tree([rows(parts[k]) for k in sorted(parts)], lambda row: row[:3]), []
         for row in merged:
             count = count + 1 if row[0] == last else 1
             last = row[0]
@@ -238,8 +257,7 @@ def merge_runs(lines: DataFrame) -> DataFrame:
                 out = []
         yield _numbered(out)
 
-    ranged = runs.repartitionByRange(*order).sortWithinPartitions("run", *order)
-    return ranged.select(*NAMES, "run").mapInArrow(run, f"{INDEX}, capture_no long")
+    return ranged.mapInArrow(run, f"{INDEX}, capture_no long")
 
 
 def _numbered(rows: list[tuple]) -> pa.RecordBatch:

@@ -125,6 +125,20 @@ def test_archives_and_their_history(spark):
     assert warc.merge_runs(warc.read_index(warc.write_archives(pages.limit(0)))).count() == 0
 
 
+def test_captures_are_numbered_across_partitions(spark):
+    rows = [(k, "http://a.com/" + ("hot" if k % 10 else f"{k}"), "x", k) for k in range(400)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, captured long").repartition(3)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        merged = warc.merge_runs(warc.read_index(warc.write_archives(pages)))
+        got = merged.withColumn("part", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    hot = [r for r in got if r.url_key.endswith("hot")]
+    assert len({r.part for r in hot}) > 2 and [r.capture_no for r in hot] == list(range(1, 361))
+    assert [r.capture_no for r in got if r not in hot] == [1] * 40
+
+
 @pytest.mark.parametrize("k", [0, 1, 2, 5, 8])
 def test_loser_tree(k):
     rng = random.Random(k)

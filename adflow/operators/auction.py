@@ -1,13 +1,13 @@
 """Set-based auctions.
 
-A request is joined to every offer (active creative) of its first imp's banner size; the
-offers are a bounded dimension and are broadcast after a size check. Each rule stage is a
+``run_auction`` decides requests by the standard rules on bit sets of offers (``offer_bits``): no row
+stands for a candidate. Rules that a caller supplies, and listings of candidates, need rows: there a
+request joins every offer (active creative) of its first imp's banner size. Each rule stage is a
 predicate over one candidate row; a candidate's *level* is the number of consecutive stages it
-passes. One hash aggregate per request then yields the cumulative funnel counts and the
-winner: the highest bid among candidates that passed every stage, ties broken by a seeded
-hash of (request, creative). Requests arrive hash-partitioned by ``log_id``, the broadcast join
-keeps that partitioning, so the aggregate needs no further shuffle and the fan-out rows never
-leave their task.
+passes. One hash aggregate per request then yields the cumulative funnel counts and the winner: the
+highest bid among candidates that passed every stage, ties broken by a seeded hash of (request,
+creative). Requests arrive hash-partitioned by ``log_id``, the broadcast join keeps that
+partitioning, so the aggregate needs no further shuffle and the fan-out rows never leave their task.
 """
 
 from __future__ import annotations
@@ -20,7 +20,9 @@ from pyspark.sql import types as T
 
 from adflow.config import MAX_BROADCAST_OFFERS, NBR_AFTER_STAGE, NBR_NO_MATCH, NBR_OTHER, STAGE_NAMES
 from adflow.functions.columns import in_list
-from adflow.session import checked_broadcast
+from adflow.operators import offer_bits
+from adflow.operators.offer_bits import OFFER_COLUMNS, tie_hash
+from adflow.session import checked_broadcast, new_path, write_table
 
 Rule = Callable[["Candidate"], Column]
 
@@ -77,16 +79,6 @@ def level(rules: Sequence[Rule], o=CANDIDATE) -> Column:
     return expr
 
 
-def tie_hash(seed: int, key: Column, creative_id: Column) -> Column:
-    """Seeded 28-bit hash of (request key, creative) that orders tied offers.
-
-    It is the first seven hex digits of md5('{seed}|{key}|{creative_id}'): stable across task
-    retries and repartitioning, and reproducible outside Spark.
-    """
-    text = F.concat_ws("|", F.lit(str(seed)), key.cast("string"), creative_id)
-    return F.conv(F.substring(F.md5(text), 1, 7), 16, 10).cast("bigint")
-
-
 # Bits of the tie hash kept below the bid in the selection key. Bids are decimal(10,4), so the
 # bid in ten-thousandths fits in 35 bits and the key in a signed 64-bit integer.
 _TIE_BITS = 28
@@ -127,6 +119,14 @@ def candidate_rows(
     return contexts.join(b, cond, "left" if keep_unmatched else "inner").drop("width", "height")
 
 
+def first_zero(survivors: Column, n: int) -> Column:
+    """Position (from 0) of the first zero among ``n`` survivor counts, null if there is none."""
+    first = F.lit(None).cast("int")
+    for k in reversed(range(n)):
+        first = F.when(survivors[k] == 0, F.lit(k)).otherwise(first)
+    return first
+
+
 def decide(
     contexts: DataFrame,
     offers: DataFrame,
@@ -173,10 +173,7 @@ def decide_candidates(
     decided = cand.groupBy(key, *same).agg(*aggs)
     survivors = F.array(*[F.col(f"_n{k}").cast("int") for k in range(n + 1)])
     decided = decided.withColumn("survivors", survivors).drop(*[f"_n{k}" for k in range(n + 1)])
-    first_empty = F.lit(None).cast("int")
-    for k in reversed(range(n + 1)):
-        first_empty = F.when(F.col("survivors")[k] == 0, F.lit(k)).otherwise(first_empty)
-    decided = decided.withColumn("first_empty", first_empty)
+    decided = decided.withColumn("first_empty", first_zero(F.col("survivors"), n + 1))
     win = indexed_offers.select(
         [F.col("offer_idx").alias("_win")] + [F.col(c).alias(f"winner_{c}") for c in OFFER_COLUMNS]
     )
@@ -186,17 +183,6 @@ def decide_candidates(
     return decided.join(win, "_win", "left").drop("_win")
 
 
-OFFER_COLUMNS = [
-    "creative_id",
-    "campaign_id",
-    "advertiser_id",
-    "advertiser_domain",
-    "category",
-    "bid_price",
-    "frequency_cap",
-]
-
-
 def classify_outcome(first_empty: Column) -> tuple[Column, Column]:
     """Outcome and no-bid code from the first empty stage (0 is size matching)."""
     outcome = (
@@ -233,20 +219,19 @@ def with_decision_columns(decided: DataFrame) -> DataFrame:
     )
 
 
-def run_auction(
-    contexts: DataFrame,
-    offers: DataFrame,
-    with_state: bool = False,
-    seed: int = 42,
-    rules: Sequence[tuple[str, Rule]] | None = None,
-) -> DataFrame:
+def run_auction(contexts: DataFrame, offers: DataFrame, with_state: bool = False, seed: int = 42) -> DataFrame:
     """Decide every request: size match, blocking, frequency and separation, floor, selection.
 
-    ``contexts`` holds one row per request with log_id, banner_w, banner_h, bidfloor, bcat,
-    badv, and, when ``with_state``, freq_counts and recent_categories.
+    ``contexts`` holds one row per request with log_id, banner_w, banner_h, bidfloor, bcat, badv,
+    and, when ``with_state``, recent_categories and capped_campaigns or freq_counts.
     """
-    decided = decide(contexts, offers, rules or standard_rules(with_state), seed)
-    return with_decision_columns(decided)
+    return run_packed_auction(contexts, offer_bits.pack_offers(offers), with_state, seed)
+
+
+def run_packed_auction(contexts: DataFrame, packed: DataFrame, with_state: bool = False, seed: int = 42) -> DataFrame:
+    """``run_auction`` against offers that ``pack_offers`` stored before."""
+    decided = offer_bits.decide(contexts, packed, with_state, seed)
+    return with_decision_columns(decided.withColumn("first_empty", first_zero(F.col("survivors"), 4)))
 
 
 def apply_rules(
@@ -307,25 +292,23 @@ def campaign_forecast(contexts: DataFrame, offers: DataFrame, new: DataFrame) ->
 
     contexts: requests with user state. offers: what competes, the new campaigns' creatives
     included. new: ``campaign_id`` and further columns, which are kept. The creatives of a campaign
-    pass the same rules, so a request counts once for it. Tied top bids count for each campaign.
+    pass the same rules, so one stands for all of a size and a request counts once for it. Tied top
+    bids count for each campaign.
     """
-    rules = [rule for _, rule in standard_rules(with_state=True)]
-    marked = offers.join(new.select("campaign_id", F.lit(True).alias("new")), "campaign_id", "left")
-    cand = candidate_rows(contexts, marked, keep_unmatched=False).withColumn("level", level(rules))
-    passed = F.col("level") == len(rules)
-    entered = F.when(F.col("new"), F.struct("campaign_id", "level", "bid_price"))
-    requests = cand.groupBy("log_id", "user_id").agg(
-        F.max(F.when(passed, F.col("bid_price"))).alias("top"), F.collect_set(entered).alias("entered")
-    )
-    tops = passed & (F.col("bid_price") == F.col("top"))
-    found = requests.select("user_id", "top", F.inline("entered")).groupBy("campaign_id").agg(
-        F.count("*").alias("matched"),
-        F.count_if(F.col("level") >= 1).alias("after_blocking"),
-        F.count_if(F.col("level") >= 2).alias("after_freq_compsep"),
-        F.count_if(passed).alias("after_floor"),
-        F.count_if(tops).alias("top_bid"),
-        F.countDistinct(F.when(tops, F.col("user_id"))).alias("users"),
+    one = offers.dropDuplicates(["width", "height", "campaign_id"])
+    packed = offer_bits.pack_offers(one)
+    sets = offer_bits.top_places(offer_bits.stage_sets(contexts, packed, with_state=True))
+    stages = ["matched", "after_blocking", "after_freq_compsep", "after_floor"]
+    named = [F.col(f"stage_{k}").alias(name) for k, name in enumerate(stages)]
+    size = offer_bits.join_keys(packed)
+    sets = write_table(sets.select(*size, "user_id", "top_places", *named), new_path(contexts.sparkSession, "offer_sets"))
+    asked = new.select("campaign_id").distinct()
+    counted = offer_bits.requests_of_offers(sets, packed, stages).groupBy("campaign_id").agg(*(F.sum(s).alias(s) for s in stages))
+    tops = sets.select(*size, "user_id", F.explode("top_places").alias("place"))
+    tops = tops.join(offer_bits.offer_places(packed), [*size, "place"]).join(asked, "campaign_id").groupBy("campaign_id").agg(
+        F.count("*").alias("top_bid"), F.countDistinct("user_id").alias("users")
     )
+    found = counted.join(tops, "campaign_id", "left")
     return new.join(found, "campaign_id", "left").na.fill(0, found.columns[1:])
 
 

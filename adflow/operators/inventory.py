@@ -180,6 +180,31 @@ def inventory_integrity(advertisers: DataFrame, campaigns: DataFrame, creatives:
     return out
 
 
+def offers_by_batch(tables: dict[str, DataFrame], batches: list[int]) -> DataFrame:
+    """What competes under each of ``batches``: offers with ``inventory_version``, the batch.
+
+    tables: advertisers, campaigns and creatives with the batches that their rows hold for (see
+    ``feed_versions``). An offer holds where its creative, its active campaign and its advertiser all
+    do; campaigns without a known advertiser have none.
+    """
+    def held(name: str, **columns: str) -> DataFrame:
+        until = F.coalesce("until_batch", F.lit(max(batches) + 1))
+        columns = [F.col(c).alias(alias) for alias, c in columns.items()]
+        return tables[name].select(*columns, F.struct(F.col("from_batch").alias("start"), until.alias("stop")).alias(f"_{name}"))
+
+    campaigns = tables["campaigns"].where("active").withColumn("bid", F.col("bid_price").cast("double"))
+    tables = tables | {"campaigns": campaigns}
+    offers = (
+        held("campaigns", campaign_id="id", advertiser_id="advertiser_id", category="category", bid_price="bid", frequency_cap="frequency_cap")
+        .join(held("advertisers", advertiser_id="id", advertiser_domain="domain"), "advertiser_id")
+        .join(held("creatives", creative_id="id", campaign_id="campaign_id", width="width", height="height"), "campaign_id")
+    )
+    ranges = ["_campaigns", "_advertisers", "_creatives"]
+    holds = lambda b: (b >= F.greatest(*(F.col(r)["start"] for r in ranges))) & (b < F.least(*(F.col(r)["stop"] for r in ranges)))
+    every = F.filter(F.array(*map(F.lit, batches)), holds)
+    return offers.withColumn("inventory_version", F.explode(every)).drop(*ranges)
+
+
 def cascade_delete(campaigns: DataFrame, creatives: DataFrame, deleted_ids: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Remove the campaigns in ``deleted_ids`` (column ``id``) and every creative they own.
 

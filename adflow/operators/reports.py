@@ -77,6 +77,22 @@ def stage_survival(events: DataFrame) -> DataFrame:
     )
 
 
+def rule_cost_by_site(prices: DataFrame) -> DataFrame:
+    """Per site and auction rule: requests, fills that only this rule prevents (``extra_fills``), fills it
+    makes cheaper (``raised``: dearer without it) and the spend it costs (prices are per thousand).
+
+    prices: ``site_id``, ``price`` and ``without`` (rule and price without it); null prices aren't fills.
+    """
+    paid, free = F.col("price"), F.col("off.price")
+    each = prices.select("site_id", "price", F.explode("without").alias("off"))
+    return each.groupBy("site_id", F.col("off.rule").alias("rule")).agg(
+        F.count("*").alias("requests"),
+        F.count_if(paid.isNull() & free.isNotNull()).alias("extra_fills"),
+        F.count_if(free > paid).alias("raised"),
+        (F.sum(F.coalesce(free, F.lit(0.0)) - F.coalesce(paid, F.lit(0.0))) / 1000).alias("lost_spend"),
+    )
+
+
 def auction_funnel_by_hour(decisions: DataFrame) -> DataFrame:
     """Per hour of receipt and stage: requests that reached it, survivors after it, and how many
     requests it left without any."""

@@ -211,23 +211,23 @@ def user_state(
     """One row per user: ``freq_counts`` (campaign to count) and sorted distinct
     ``recent_categories``.
 
-    Restricting counters to ``campaigns`` (column campaign_id) and categories to
-    ``categories`` (column category), for instance those of the inventory snapshot, bounds the
-    size of each user's row by the inventory.
+    Restricting counters to ``campaigns`` (columns campaign_id and frequency_cap) and categories to
+    ``categories`` (column category), for instance those of the inventory snapshot, bounds the size of
+    each user's row by the inventory. ``campaigns`` also adds ``capped_campaigns``: those whose count
+    has reached the cap.
     """
     c = counters.select("user_id", "campaign_id", F.col("count").cast("int").alias("count"))
+    counts = F.map_from_entries(F.collect_list(F.struct("campaign_id", "count"))).alias("freq_counts")
+    kept = [counts]
     if campaigns is not None:
-        ids = checked_broadcast(campaigns.select("campaign_id").distinct(), MAX_BROADCAST_ROWS)
-        c = c.join(ids, "campaign_id", "left_semi")
+        c = c.join(campaigns.select("campaign_id", "frequency_cap").distinct(), "campaign_id")
+        capped = F.when(F.col("count") >= F.col("frequency_cap"), F.col("campaign_id"))
+        kept.append(F.collect_list(capped).alias("capped_campaigns"))
     h = history.select("user_id", "category").distinct()
     if categories is not None:
-        cats = checked_broadcast(categories.select("category").distinct(), MAX_BROADCAST_ROWS)
-        h = h.join(cats, "category", "left_semi")
-    cmap = c.groupBy("user_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("campaign_id", "count"))).alias("freq_counts")
-    )
+        h = h.join(categories.select("category").distinct(), "category", "left_semi")
     cats_by_user = h.groupBy("user_id").agg(F.sort_array(F.collect_list("category")).alias("recent_categories"))
-    return cmap.join(cats_by_user, "user_id", "full")
+    return c.groupBy("user_id").agg(*kept).join(cats_by_user, "user_id", "full")
 
 
 def _empty_counts():
@@ -252,6 +252,9 @@ def attach_user_state(requests: DataFrame, state: DataFrame | None) -> DataFrame
     s = state.withColumnRenamed("user_id", "_su")  # its size grows with the users: the planner decides how to join
     joined = requests.join(s, (requests.user_id == s._su) & (requests.user_id != F.lit("")), "left").drop("_su")
     usable = F.col("user_id") != F.lit("")
+    if "capped_campaigns" in state.columns:
+        capped = F.when(usable, F.coalesce("capped_campaigns", _empty_categories())).otherwise(_empty_categories())
+        joined = joined.withColumn("capped_campaigns", capped)
     return (
         joined.withColumn("freq_counts", F.when(usable, F.coalesce("freq_counts", _empty_counts())).otherwise(_empty_counts()))
         .withColumn(

@@ -14,7 +14,7 @@ from adflow.session import new_path, write_table
 from adflow.sources import inventory_db as DB
 from adflow.sources import inventory_feed as FEED
 from adflow.sources.tables import read_table
-from adflow.sources.versions import publish
+from adflow.sources.versions import publish, published
 
 # Defaults of the snapshot gauges: loaded at the start of the logged days, read at their end.
 SNAPSHOT_LOADED_AT_MS = 1_772_409_600_000
@@ -48,13 +48,36 @@ def inventory_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     return INV.inventory_integrity(*inventory_tables(spark, data_dir))
 
 
-def cascade_delete_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delete inactive campaigns and their creatives; stores the inventory without them and
-    returns the remaining (table_name, id) rows."""
-    advertisers, campaigns, creatives = inventory_tables(spark, data_dir)
+INVENTORY = ("advertisers", "campaigns", "creatives")
+
+
+def stored_inventory(spark: SparkSession) -> tuple[DataFrame, ...] | None:
+    """Advertisers, campaigns and creatives as the last inventory job left them, for the next one to
+    start from; None if nothing was stored yet."""
+    found = published(spark, "inventory", list(INVENTORY))
+    return found and tuple(found)
+
+
+def delete_inactive(spark: SparkSession, inventory: tuple[DataFrame, ...]) -> dict[str, DataFrame]:
+    """Store the inventory without its inactive campaigns and their creatives."""
+    advertisers, campaigns, creatives = inventory
     gone = campaigns.filter(~F.col("active")).select("id")
-    kept_c, kept_cr = INV.cascade_delete(campaigns, creatives, gone)
-    stored = publish(spark, "inventory", {"advertisers": advertisers, "campaigns": kept_c, "creatives": kept_cr})
+    campaigns, creatives = INV.cascade_delete(campaigns, creatives, gone)
+    return publish(spark, "inventory", dict(zip(INVENTORY, (advertisers, campaigns, creatives), strict=True)))
+
+
+def load_feed(spark: SparkSession, inventory: tuple[DataFrame, ...], feed: DataFrame) -> dict[str, DataFrame]:
+    """Store the inventory with the rows that the feed inserts, the quarantine of rejected lines
+    (``feed_quarantine``) and every line's status (``feed_status``)."""
+    status, inserted, quarantine = FEED.apply_feed(feed, *inventory)
+    tables = {name: stored.unionByName(inserted[name]) for name, stored in zip(INVENTORY, inventory, strict=True)}
+    return publish(spark, "inventory", tables | {"feed_quarantine": quarantine, "feed_status": status})
+
+
+def cascade_delete_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delete inactive campaigns and their creatives from the landed inventory; returns the remaining
+    (table_name, id) rows."""
+    stored = delete_inactive(spark, inventory_tables(spark, data_dir))
     return stored["campaigns"].select(F.lit("campaigns").alias("table_name"), "id").unionByName(
         stored["creatives"].select(F.lit("creatives").alias("table_name"), "id")
     )
@@ -74,11 +97,5 @@ def inventory_db_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def inventory_seed_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the CSV feed; stores the inventory with the inserted rows, the quarantine of rejected
-    lines and every line's status."""
-    advertisers, campaigns, creatives = inventory_tables(spark, data_dir)
-    feed = read_table(spark, data_dir, "inventory_feed")
-    status, inserted, quarantine = FEED.apply_feed(feed, advertisers, campaigns, creatives)
-    before = {"advertisers": advertisers, "campaigns": campaigns, "creatives": creatives}
-    tables = {name: stored.unionByName(inserted[name]) for name, stored in before.items()}
-    return publish(spark, "inventory", tables | {"feed_quarantine": quarantine, "feed_status": status})["feed_status"]
+    """Apply the CSV feed to the landed inventory; returns every line's status."""
+    return load_feed(spark, inventory_tables(spark, data_dir), read_table(spark, data_dir, "inventory_feed"))["feed_status"]

@@ -10,11 +10,12 @@ from adflow.operators import auction as A
 from adflow.operators import requests as R
 from adflow.operators import state as S
 from adflow.operators.allocation import closed_loop_allocation as allocate
-from adflow.operators.asof import with_state_as_of
+from adflow.operators.asof import with_limits_as_of
 from adflow.plans.common import inventory_tables, offers, requests, snapshot
 from adflow.schemas import DECISION_COLUMNS
 from adflow.session import new_path, write_table
 from adflow.sources import kv_state as KV
+from adflow.sources.bid_requests import dealt_by_request
 from adflow.sources.tables import read_table
 from adflow.sources.versions import publish, published
 from adflow.streaming.closed_loop import run_closed_loop
@@ -110,11 +111,16 @@ def advance_state(
     return store_state(spark, counters, history, max(since_ms, until_ms))
 
 
-def frequency_state_roll_forward(spark: SparkSession, data_dir: str, until_ms: int = DEFAULT_AS_OF_MS) -> DataFrame:
-    """Carry the dumped frequency state forward over the impressions logged since the dump."""
+def dumped_state(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, int]:
+    """Counters and win history of the landed dump, and when it was taken."""
     kv = read_table(spark, data_dir, "kv_dump")
     counters = KV.import_counters(kv, keep=("ttl_ms",)).withColumn("expires_at_ms", F.col("ttl_ms") + F.lit(DUMPED_AT_MS))
-    dumped = (counters, KV.import_history(kv), DUMPED_AT_MS)
+    return counters, KV.import_history(kv), DUMPED_AT_MS
+
+
+def frequency_state_roll_forward(spark: SparkSession, data_dir: str, until_ms: int = DEFAULT_AS_OF_MS) -> DataFrame:
+    """Carry the dumped frequency state forward over the impressions logged since the dump."""
+    dumped = dumped_state(spark, data_dir)
     counters, history = advance_state(spark, dumped, read_table(spark, data_dir, "impression_log"), until_ms)
     nothing = F.lit(None)
     return counters.select(
@@ -147,9 +153,8 @@ def dump_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stateful_contexts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Requests with their users' state, dealt by request again so that no candidate has to be."""
-    attached = S.attach_user_state(R.auction_requests(requests(spark, data_dir)), dump_state(spark, data_dir))
-    return attached.repartition("log_id")
+    """Requests with their users' state, dealt by request again so that an active user's are spread."""
+    return dealt_by_request(S.attach_user_state(R.auction_requests(requests(spark, data_dir)), dump_state(spark, data_dir)))
 
 
 def auction_decisions_with_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -218,18 +223,22 @@ AS_OF_COLUMNS = [
 ]
 
 
-def as_of_contexts(spark: SparkSession, contexts: DataFrame, impression_log: DataFrame, mode: str | None = None) -> DataFrame:
-    """Requests with the state that the impression log made visible by their receive time. Requests
-    and window counts are stored first, since both are read more than once."""
-    contexts = write_table(contexts, new_path(spark, "auction_contexts"))
+def as_of_contexts(
+    spark: SparkSession, contexts: DataFrame, impression_log: DataFrame, caps: DataFrame, mode: str | None = None
+) -> DataFrame:
+    """Requests with the limits that the impression log had made visible by their receive time. Window
+    counts are stored first, since they are read more than once. caps: campaigns with their caps."""
     windows = write_table(S.impression_window_counts(impression_log, DEFAULT_POLICY), new_path(spark, "window_counts"))
-    return with_state_as_of(contexts, windows, DEFAULT_POLICY, mode)
+    caps = caps.select("campaign_id", "frequency_cap")
+    return dealt_by_request(with_limits_as_of(contexts, windows, caps, DEFAULT_POLICY, mode))
 
 
 def as_of_decisions(spark: SparkSession, data_dir: str, mode: str | None = None) -> DataFrame:
     """Wide decision rows for every valid request, each with the state of its own time."""
     contexts = R.auction_requests(requests(spark, data_dir))
-    contexts = as_of_contexts(spark, contexts, read_table(spark, data_dir, "impression_log"), mode)
+    contexts = as_of_contexts(
+        spark, contexts, read_table(spark, data_dir, "impression_log"), snapshot(spark, data_dir), mode
+    )
     return A.run_auction(contexts, offers(spark, data_dir), with_state=True, seed=DEFAULT_POLICY.seed)
 
 
@@ -287,7 +296,7 @@ def closed_loop_fixed_point(spark: SparkSession, data_dir: str) -> DataFrame:
         "category", F.col("winner_price").alias("price"), "ts_millis",
     )
     again = A.run_auction(
-        as_of_contexts(spark, contexts, impressions), offers(spark, data_dir), with_state=True, seed=DEFAULT_POLICY.seed
+        as_of_contexts(spark, contexts, impressions, snapshot(spark, data_dir)), offers(spark, data_dir), with_state=True, seed=DEFAULT_POLICY.seed
     )
     again = again.select(
         "log_id", F.col("outcome").alias("replay_outcome"), F.col("winner_price").alias("replay_price"),

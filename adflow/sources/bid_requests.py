@@ -49,12 +49,13 @@ REASONS = ["malformed", "missing_id", "empty_imp", "imp_missing_field", "site_mi
 
 def _reason(body, req) -> "F.Column":
     imp = req["imp"]
+    white = F.lit(" \t\n\v\f\r")
     # As the only element of an array, the body must be one whole value with nothing after it.
     alone = F.coalesce(F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))), F.lit(0)) == 1
     malformed = (
         body.isNull()
-        | ~body.rlike(r"\A\s*\{")
-        | ~body.rlike(r"\}\s*\z")
+        | ~F.startswith(F.ltrim(body, white), F.lit("{"))
+        | ~F.endswith(F.rtrim(body, white), F.lit("}"))
         | ~alone
         | (req[_CORRUPT].isNotNull() & F.try_parse_json(body).isNull())
     )
@@ -122,15 +123,16 @@ def flat_requests(bid_log: DataFrame) -> DataFrame:
     return one_per_log_id(flat)
 
 
-def one_per_log_id(df: DataFrame) -> DataFrame:
-    """Keep one row per log_id (repeated deliveries are identical rows).
+def dealt_by_request(df: DataFrame) -> DataFrame:
+    """Deal requests evenly, into ``spark.sql.shuffle.partitions`` partitions exactly: deciding a
+    request takes far longer than its few bytes suggest, so the partitions must follow the cluster's
+    cores and not the size of the data."""
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), "log_id")
 
-    The shuffle uses ``spark.sql.shuffle.partitions`` partitions exactly: every request later
-    fans out to all offers of its size, so the partitions must follow the cluster's cores, not
-    the few bytes each request occupies.
-    """
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(n, "log_id").dropDuplicates(["log_id"])
+
+def one_per_log_id(df: DataFrame) -> DataFrame:
+    """Keep one row per log_id (repeated deliveries are identical rows)."""
+    return dealt_by_request(df).dropDuplicates(["log_id"])
 
 
 def ingest_summary(flat: DataFrame) -> DataFrame:

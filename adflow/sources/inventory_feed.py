@@ -66,8 +66,8 @@ def parse_feed(feed: DataFrame) -> DataFrame:
     )
 
 
-def _typed(lines: DataFrame, fname: str) -> DataFrame:
-    cols = []
+def _typed(lines: DataFrame, fname: str, *keep: str) -> DataFrame:
+    cols = [F.col(c) for c in keep]
     for c in FILE_COLUMNS[fname]:
         v = _cell(c)
         if c in INT_COLUMNS:
@@ -163,3 +163,62 @@ def _resolve_advertisers(new: DataFrame, stored: DataFrame) -> DataFrame:
     out = lines.join(won, "id", "left").withColumn("status", status)
     reason = F.when(F.col("status") == "rejected", "duplicate_domain").otherwise(F.col("reason"))
     return out.withColumn("reason", reason).drop("_domain", "_ord", "_won").checkpoint()
+
+
+#: Version of what is stored before any batch of the feed.
+STORED = -1
+
+
+def _in_order(batch: str = "batch_id", line: str = "line_no") -> F.Column:
+    return F.struct(F.col(batch).cast("long").alias("batch"), F.col(line).cast("long").alias("line"))
+
+
+def _domain_conflicts(lines: DataFrame, stored: DataFrame) -> DataFrame:
+    """The places (``at``) of advertiser lines whose domain another advertiser has at that point.
+
+    lines: id, domain and at. A line's fate depends on earlier lines only. So all are judged at once as
+    if the conflicts found so far were all, again and again, until nothing changes: each pass settles
+    at least the first line that was judged wrongly.
+    """
+    first = F.struct(F.lit(STORED).cast("long").alias("batch"), F.lit(0).cast("long").alias("line"))
+    before = stored.select("id", "domain", first.alias("at"))
+    next_of_id = F.lead("at").over(Window.partitionBy("id").orderBy("at"))
+    rejected, seen = lines.select("at").limit(0), None
+    while True:
+        held = before.unionByName(lines.join(rejected, "at", "left_anti").select("id", "domain", "at"))
+        held = held.select(F.col("id").alias("_id"), "domain", F.col("at").alias("_from"), next_of_id.alias("_until"))
+        taken = (F.col("_id") != F.col("id")) & (F.col("_from") < F.col("at")) & (F.col("_until").isNull() | (F.col("_until") > F.col("at")))
+        rejected = lines.join(held, "domain").where(taken).select("at").distinct().checkpoint()
+        now = rejected.agg(F.count("*"), F.sum(F.xxhash64("at").cast("decimal(38,0)"))).first()
+        if now == seen:
+            return rejected
+        seen = now
+
+
+def feed_versions(
+    feed: DataFrame, advertisers: DataFrame, campaigns: DataFrame, creatives: DataFrame
+) -> tuple[dict[str, DataFrame], DataFrame]:
+    """The inventory under each batch of a feed that replaces rows.
+
+    An accepted line replaces the row of its id. An advertiser line is rejected if another advertiser
+    has its exact domain by then. Returns each table with the batches its rows hold for, ``from_batch``
+    (``STORED``: from the start) to before ``until_batch`` (null: to the end), and the rejected lines
+    with their reason.
+    """
+    work_root(feed.sparkSession)
+    parsed = parse_feed(feed).withColumn("at", _in_order()).checkpoint()
+    good = parsed.where("accepted")
+    named = good.where("file_name = 'advertisers.csv'").select("id", _cell("domain").alias("domain"), "at")
+    taken = _domain_conflicts(named, advertisers)
+    good = good.join(taken.withColumn("file_name", F.lit("advertisers.csv")), ["file_name", "at"], "left_anti")
+    tables = {}
+    for fname, stored in {"advertisers.csv": advertisers, "campaigns.csv": campaigns, "creatives.csv": creatives}.items():
+        lines = _typed(good.where(F.col("file_name") == fname), fname, "batch_id", "line_no")
+        rows = stored.select(*FILE_COLUMNS[fname], F.lit(STORED).alias("batch_id"), F.lit(0).alias("line_no")).unionByName(lines)
+        last = F.row_number().over(Window.partitionBy("id", "batch_id").orderBy(F.desc("line_no"))) == 1
+        until = F.lead("batch_id").over(Window.partitionBy("id").orderBy("batch_id"))
+        held = rows.withColumn("_last", last).where("_last").withColumn("until_batch", until)
+        tables[TABLE_OF_FILE[fname]] = held.withColumnRenamed("batch_id", "from_batch").drop("_last", "line_no")
+    conflicts = parsed.join(taken.select("at", F.lit("advertisers.csv").alias("file_name")), ["file_name", "at"], "left_semi")
+    quarantine = parsed.where("not accepted").unionByName(conflicts.where("accepted").withColumn("reason", F.lit("duplicate_domain")))
+    return tables, quarantine.select("batch_id", "file_name", "line_no", "line", "reason")

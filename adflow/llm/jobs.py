@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adflow.llm import bpe, embeddings, html, mixing, quality, sharding, simhash, token_files, toxicity, warc
+from adflow.llm import bpe, embeddings, html, mixing, quality, search, sharding, simhash, token_files, toxicity, warc
 from adflow.sources.tables import read_table
 
 
@@ -106,3 +106,8 @@ def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def vector_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every vector's number of near duplicates and their group, at a cosine of 0.9 or more."""
     return embeddings.near_vectors(read_table(spark, sf_dir, "embeddings"), least=0.9)
+
+
+def ranked_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten best documents for each benchmark item."""
+    return search.rank_documents(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"), k=10)

@@ -8,8 +8,6 @@ larger. Fingerprints of parts merge into that of the whole.
 
 from __future__ import annotations
 
-from itertools import repeat
-
 import numpy as np
 import pandas as pd
 import xxhash
@@ -21,14 +19,28 @@ SHINGLE = 5
 SCALE = 8
 
 
+#: Odd numbers that mix hashes of words into those of shingles.
+MIX = 0x9E3779B97F4A7C15
+
+
+def shingle_hashes(words: list[bytes], shingle: int) -> np.ndarray:
+    """A hash for each ``shingle`` words in a row; a shorter text is one shingle."""
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
+    shingle = min(shingle, len(words))
+    factors = (np.uint64(pow(MIX, k + 1, 1 << 64)) for k in range(shingle))
+    mixed = sum(hashes[k : len(words) - shingle + 1 + k] * factor for k, factor in enumerate(factors))
+    mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(MIX)  # all bits count in the highest ones
+    return mixed ^ (mixed >> np.uint64(29))
+
+
 def sketch(text: str | None, shingle: int = SHINGLE, scale: int = SCALE) -> np.ndarray:
     """The kept hashes of a text, ascending."""
     words = (text or "").encode().lower().split()  # of bytes: A-Z and ASCII white space only
     if not words:
         return np.empty(0, np.uint64)
-    shingles = map(b" ".join, zip(*(words[i:] for i in range(shingle)))) if len(words) >= shingle else [b" ".join(words)]
-    hashes = np.unique(np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(0)), np.uint64))
-    return hashes[: max(1, np.searchsorted(hashes, np.uint64((1 << 64) // scale)))]
+    hashes = shingle_hashes(words, shingle)
+    below = hashes[hashes < np.uint64((1 << 64) // scale)]
+    return np.unique(below) if len(below) else hashes.min(keepdims=True)
 
 
 def fingerprint(text: Column, shingle: int = SHINGLE, scale: int = SCALE) -> Column:

@@ -2,7 +2,6 @@
 
 import random
 
-import xxhash
 from pyspark.sql import functions as F
 
 from adflow.llm import sketches as K
@@ -14,7 +13,7 @@ def shingles(text):
 
 
 def kept(found, scale=8):
-    hashes = sorted(xxhash.xxh64_intdigest(s.encode()) for s in found)
+    hashes = sorted(int(K.shingle_hashes(s.encode().split(), 5)[0]) for s in found)
     return [h for h in hashes if h < 2**64 // scale] or hashes[:1]
 
 
@@ -36,3 +35,11 @@ def test_fingerprints_likeness_and_merging(spark):
         least = min(len(own), len(other))
         assert abs(r.near - (len(own & other) / least if least else len(own) == len(other))) < 0.15
         assert r.near == 1 or own != other
+
+
+def test_one_hash_in_eight_is_kept():
+    words = [f"w{i}".encode() for i in range(80_000)]
+    hashes = K.shingle_hashes(words, 5)
+    assert len(set(hashes.tolist())) == len(words) - 4
+    for eighth in range(8):
+        assert abs(sum(hashes >> 61 == eighth) - 10_000) < 500

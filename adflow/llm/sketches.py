@@ -8,11 +8,14 @@ larger. Fingerprints of parts merge into that of the whole.
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 SHINGLE = 5
 #: One hash in so many is kept.
@@ -43,19 +46,29 @@ def sketch(text: str | None, shingle: int = SHINGLE, scale: int = SCALE) -> np.n
     return np.unique(below) if len(below) else hashes.min(keepdims=True)
 
 
-def fingerprint(text: Column, shingle: int = SHINGLE, scale: int = SCALE) -> Column:
-    """The fingerprint of every whole text: an array of hashes, ascending.
+def fingerprints(
+    docs: DataFrame, texts: Sequence[str] = ("text",), keep: Sequence[str] = ("doc_id",), shingle: int = SHINGLE, scale: int = SCALE
+) -> DataFrame:
+    """The columns ``keep`` as they are, and in place of each column of ``texts`` the fingerprint of the
+    whole text: an array of hashes, ascending as unsigned numbers.
 
     A shingle is ``shingle`` words in a row, whatever the case of ASCII letters and the white space
     between them; a shorter text is one shingle. One hash in ``scale`` is kept. A text with none below
     the limit keeps its smallest, so only null texts and those without words have an empty fingerprint.
+    Other columns are ignored, and repeated rows get equal fingerprints.
     """
-
-    @F.pandas_udf("array<bigint>")
-    def run(texts: pd.Series) -> pd.Series:
-        return pd.Series([sketch(t, shingle, scale).view(np.int64) for t in texts])
-
-    return run(text.cast("string"))
+    given = docs.select(*keep, *(F.col(t).cast("string").alias(t) for t in texts))
+    schema = T.StructType([*given.schema.fields[: len(keep)], *(T.StructField(t, T.ArrayType(T.LongType())) for t in texts)])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, 200):
+                part = batch.slice(start, 200)
+                prints = ([sketch(t, shingle, scale).view(np.int64) for t in c.to_pylist()] for c in part.columns[len(keep) :])
+                arrays = [*part.columns[: len(keep)], *(pa.array(p, pa.list_(pa.int64())) for p in prints)]
+                yield pa.RecordBatch.from_arrays(arrays, [*keep, *texts])
+
+    return given.mapInArrow(run, schema)
 
 
 def in_order(hashes: Column) -> Column:

@@ -26,7 +26,7 @@ def test_fingerprints_likeness_and_merging(spark):
     texts = [long, part, half, part.upper().replace(" ", "\n\t"), "", None, " \n", "one two", "One  two", "one three"]
     pairs = [(i, a, j, b) for i, a in enumerate(texts) for j, b in enumerate(texts)]
     df = spark.createDataFrame(pairs, "i int, a string, j int, b string")
-    df = df.select("i", "j", K.fingerprint(F.col("a")).alias("a"), K.fingerprint(F.col("b")).alias("b"))
+    df = K.fingerprints(df.withColumn("text", F.lit(1)), ["a", "b"], keep=["i", "j"])
     rows = df.select("*", K.likeness(F.col("a"), F.col("b")).alias("near"), K.merged(F.col("a"), F.col("b")).alias("both"), K.as_text(F.col("a")).alias("text"))
     for r in rows.collect():
         own, other = shingles(texts[r.i]), shingles(texts[r.j])

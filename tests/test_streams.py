@@ -4,10 +4,11 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from adflow.operators import state as S
-from adflow.plans import event_jobs, state_jobs
+from adflow.plans import auctions, event_jobs, state_jobs
 from adflow.schemas import AUCTION_EVENT_COLUMNS
 from adflow.sources.tables import read_table
 from adflow.plans.common import offers
+from adflow.streaming.auction_stream import run_auction_stream
 from adflow.streaming.closed_loop import run_closed_loop
 from adflow.streaming.impressions import run_impression_stream
 from adflow.streaming.sources import topic_stream
@@ -47,6 +48,23 @@ def test_stream_auction_equals_batch(spark, sf001):
     assert _same(a, b)
 
 
+def test_stream_auction_decides_a_repeated_line_once_across_restarts(spark, sf001):
+    log = read_table(spark, sf001, "bid_log")
+    landing, root = tempfile.mkdtemp(prefix="adflow-topic-"), tempfile.mkdtemp(prefix="adflow-auctions-")
+
+    def run(name, which):
+        log.where(which).coalesce(1).write.parquet(f"{landing}/{name}")
+        stream = topic_stream(spark, log.schema, f"{landing}/part*", max_files_per_trigger=1)
+        return run_auction_stream(stream, root, f"{root}/_checkpoint", offers(spark, sf001), None)
+
+    run("part0", "log_id % 2 = 0")
+    sink = run("part1", "log_id % 3 = 0")
+    decided = sink.decisions(spark)
+    assert decided.count() == decided.select("log_id").distinct().count() > 0
+    batch = auctions.decisions(spark, sf001).where("log_id % 2 = 0 or log_id % 3 = 0")
+    assert set(decided.collect()) == set(batch.select(*decided.columns).collect())
+
+
 def test_closed_loop_stream_equals_batch_with_late_lines_and_a_restart(spark, sf001):
     log = read_table(spark, sf001, "bid_log")
     landing, root = tempfile.mkdtemp(prefix="adflow-topic-"), tempfile.mkdtemp(prefix="adflow-loop-")

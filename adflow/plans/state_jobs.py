@@ -19,7 +19,8 @@ from adflow.sources.bid_requests import dealt_by_request
 from adflow.sources.tables import read_table
 from adflow.sources.versions import publish, published
 from adflow.streaming.closed_loop import run_closed_loop
-from adflow.streaming.impressions import run_impression_stream
+from adflow.streaming.counters import counter_history, current_counters, run_counters
+from adflow.streaming.impressions import WindowCountSink, run_impression_stream
 from adflow.streaming.sources import table_glob, topic_stream
 
 # End of the two days the landed logs cover (2026-03-04T00:00:00Z), in epoch ms.
@@ -48,25 +49,36 @@ def late_event_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.select("ingest_seq", "window_end_ms", "label", "lateness_ms")
 
 
-def _impression_stream(spark: SparkSession, data_dir: str, keep_state: bool):
+def _impression_stream(spark: SparkSession, data_dir: str) -> WindowCountSink:
     log = read_table(spark, data_dir, "impression_log")
     stream = topic_stream(spark, log.schema, table_glob(data_dir, "impression_log"))
     root = new_path(spark, "impression_state")
-    return run_impression_stream(stream, root, f"{root}/_checkpoint", DEFAULT_POLICY, keep_state)
+    return run_impression_stream(stream, root, f"{root}/_checkpoint", DEFAULT_POLICY)
 
 
 def impression_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the impression log into 10 s windowed counts per user and campaign."""
-    sink = _impression_stream(spark, data_dir, keep_state=False)
-    return sink.windows(spark).select("user_id", "campaign_id", "window_end_ms", "category", "count")
+    windows = _impression_stream(spark, data_dir).windows(spark)
+    return windows.select("user_id", "campaign_id", "window_end_ms", "category", "count")
+
+
+def _counter_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = _impression_stream(spark, data_dir).root
+    run_counters(spark, root, f"{root}/_counters", DEFAULT_POLICY)
+    return counter_history(spark, root)
 
 
 def frequency_state_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the impression log into counters (and win history) upserted per micro-batch."""
-    sink = _impression_stream(spark, data_dir, keep_state=True)
-    return sink.state(spark, "counters").select(
-        "user_id", "campaign_id", "count", "last_write_ms", "expires_at_ms", "resets"
-    )
+    """Stream the impression log into counters and win history; stores both tables."""
+    changes = write_table(_counter_stream(spark, data_dir), new_path(spark, "counter_changes"))
+    windows = changes.where("change = 'set'").withColumnRenamed("at_ms", "window_end_ms")
+    write_table(S.win_history(windows, DEFAULT_POLICY), new_path(spark, "win_history"))
+    return write_table(current_counters(changes, DEFAULT_POLICY), new_path(spark, "counters"))
+
+
+def frequency_state_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every change of a frequency counter, expiries included, for a serving store to follow."""
+    return _counter_stream(spark, data_dir).select("user_id", "campaign_id", "at_ms", "change", "count")
 
 
 def _batch_windows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,11 @@
-"""Impression stream to windowed counts and frequency state.
+"""Impression stream to windowed counts.
 
 Each micro-batch applies the lateness rule exactly: an event is dropped if the highest event
 time among everything that arrived before it (earlier batches, then earlier rows of its own
 batch in arrival order) reaches its window end plus the watermark delay and allowed lateness.
-The batch writes its partial window counts and its highest event time under its batch id, so a
-replay overwrites rather than adds. Windowed counts are the sum of the partials; counter and
-win-history tables are upserted per batch for the keys the batch touched.
+The batch writes its partial window counts and the highest event time so far under its batch id, so a
+replay overwrites rather than adds. Windowed counts are the sum of the partials; ``counters`` follows
+them into frequency state.
 """
 
 from __future__ import annotations
@@ -38,90 +38,54 @@ def read_batches(spark: SparkSession, folder: str, below: int | None = None) ->
     return spark.read.option("basePath", folder).parquet(*paths) if paths else None
 
 
-class ImpressionStateSink:
-    """foreachBatch sink keeping windowed counts, counters and win history under ``root``.
+PARTIALS = (
+    "user_id string, campaign_id string, window_end_ms long, count long, "
+    "first struct<ts_millis:long,category:string>, seen_ms long"
+)
 
-    Layout: ``partials/batch_id=N`` (partial counts of batch N), ``marks/batch_id=N`` (its
-    highest event time), ``counters/batch_id=N`` and ``history/batch_id=N`` (state after batch
-    N). Every folder is written whole for its batch id, so a replayed batch replaces its own
-    output.
-    """
 
-    def __init__(self, root: str, policy: Policy = DEFAULT_POLICY, keep_state: bool = True):
+class WindowCountSink:
+    """foreachBatch sink that keeps ``partials/batch_id=N`` (window counts of batch N alone) and
+    ``marks/batch_id=N`` (the highest event time up to batch N) under ``root``."""
+
+    def __init__(self, root: str, policy: Policy = DEFAULT_POLICY):
         self.root = root.rstrip("/")
         self.policy = policy
-        self.keep_state = keep_state
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        policy = self.policy
-        marks = read_batches(spark, f"{self.root}/marks", below=batch_id)
-        carry = None
-        if marks is not None:
-            carry = marks.agg(F.max("max_ts")).first()[0]
+        earlier = [i for i in _batch_dirs(spark, f"{self.root}/marks") if i < batch_id]
+        carry = spark.read.parquet(f"{self.root}/marks/batch_id={earlier[-1]}").first().max_ts if earlier else None
         recs = S.impression_records(batch)
-        recs = S.prior_max(recs, "ts_millis", out="m")
-        if carry is not None:
-            recs = recs.withColumn("m", F.greatest("m", F.lit(carry)))
-        end = window_end("ts_millis", policy.window_ms)
-        kept = recs.filter(F.col("m").isNull() | (F.col("m") < end + F.lit(policy.drop_after_ms)))
+        mark = recs.agg(F.greatest(F.max("ts_millis"), F.lit(carry).cast("long")).alias("max_ts"))
+        mark.write.mode("overwrite").parquet(f"{self.root}/marks/batch_id={batch_id}")
+        seen = spark.read.parquet(f"{self.root}/marks/batch_id={batch_id}").first().max_ts
+
+        recs = S.prior_max(recs, "ts_millis", out="m").withColumn("m", F.greatest("m", F.lit(carry).cast("long")))
+        end = window_end("ts_millis", self.policy.window_ms)
+        kept = recs.filter(F.col("m").isNull() | (F.col("m") < end + F.lit(self.policy.drop_after_ms)))
         partial = kept.withColumn("window_end_ms", end).groupBy("user_id", "campaign_id", "window_end_ms").agg(
             F.count(F.lit(1)).alias("count"), F.min(F.struct("ts_millis", "category")).alias("first")
         )
+        partial = partial.withColumn("seen_ms", F.lit(seen).cast("long"))
         partial.write.mode("overwrite").parquet(f"{self.root}/partials/batch_id={batch_id}")
-        batch_max = S.impression_records(batch).agg(F.max("ts_millis").alias("max_ts"))
-        batch_max.write.mode("overwrite").parquet(f"{self.root}/marks/batch_id={batch_id}")
-        if self.keep_state:
-            self._upsert_state(spark, batch_id)
-
-    def windows(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
-        """Windowed counts merged over every batch written so far (or up to ``upto``)."""
-        parts = read_batches(spark, f"{self.root}/partials", below=None if upto is None else upto + 1)
+
+    def windows(self, spark: SparkSession) -> DataFrame:
+        """Windowed counts merged over every batch written so far."""
+        parts = read_batches(spark, f"{self.root}/partials")
         if parts is None:
-            return spark.createDataFrame(
-                [], "user_id string, campaign_id string, window_end_ms bigint, category string, count bigint"
-            )
+            parts = spark.createDataFrame([], PARTIALS)
         return parts.groupBy("user_id", "campaign_id", "window_end_ms").agg(
             F.min("first")["category"].alias("category"), F.sum("count").cast("bigint").alias("count")
         )
 
-    def _upsert_state(self, spark: SparkSession, batch_id: int) -> None:
-        touched = spark.read.parquet(f"{self.root}/partials/batch_id={batch_id}").select(
-            "user_id", "campaign_id"
-        ).distinct()
-        windows = self.windows(spark, upto=batch_id)
-        prev_c = self._version_before(spark, "counters", batch_id)
-        prev_h = self._version_before(spark, "history", batch_id)
-        new_c = S.frequency_counters(windows.join(touched, ["user_id", "campaign_id"], "left_semi"), self.policy)
-        users = touched.select("user_id").distinct()
-        new_h = S.win_history(windows.join(users, "user_id", "left_semi"), self.policy)
-        if prev_c is not None:
-            new_c = prev_c.join(touched, ["user_id", "campaign_id"], "left_anti").unionByName(new_c)
-        if prev_h is not None:
-            new_h = prev_h.join(users, "user_id", "left_anti").unionByName(new_h)
-        new_c.write.mode("overwrite").parquet(f"{self.root}/counters/batch_id={batch_id}")
-        new_h.write.mode("overwrite").parquet(f"{self.root}/history/batch_id={batch_id}")
-
-    def _version_before(self, spark: SparkSession, kind: str, batch_id: int) -> DataFrame | None:
-        ids = [i for i in _batch_dirs(spark, f"{self.root}/{kind}") if i < batch_id]
-        return spark.read.parquet(f"{self.root}/{kind}/batch_id={ids[-1]}") if ids else None
-
-    def state(self, spark: SparkSession, kind: str) -> DataFrame | None:
-        """The latest version of the 'counters' or 'history' table."""
-        ids = _batch_dirs(spark, f"{self.root}/{kind}")
-        if not ids:
-            return None
-        return spark.read.parquet(f"{self.root}/{kind}/batch_id={ids[-1]}")
-
-
-def run_impression_stream(
-    stream: DataFrame, root: str, checkpoint: str, policy: Policy = DEFAULT_POLICY, keep_state: bool = True
-) -> ImpressionStateSink:
+
+def run_impression_stream(stream: DataFrame, root: str, checkpoint: str, policy: Policy = DEFAULT_POLICY) -> WindowCountSink:
     """Run the impression stream until every available record is processed, then stop.
 
     Restarting with the same ``root`` and ``checkpoint`` resumes after the last committed batch.
     """
-    sink = ImpressionStateSink(root, policy, keep_state)
+    sink = WindowCountSink(root, policy)
     q = stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint).trigger(
         availableNow=True
     ).start()

@@ -10,6 +10,7 @@ from adflow.sources.tables import read_table
 from adflow.plans.common import offers
 from adflow.streaming.auction_stream import run_auction_stream
 from adflow.streaming.closed_loop import run_closed_loop
+from adflow.streaming.counters import counter_history, current_counters, run_counters
 from adflow.streaming.impressions import run_impression_stream
 from adflow.streaming.sources import topic_stream
 
@@ -37,9 +38,42 @@ def test_impression_stream_equals_batch_across_batches_and_restart(spark, sf01):
     sink = run_impression_stream(stream(), root, f"{root}/_ck")
     cols = ["user_id", "campaign_id", "window_end_ms", "category", "count"]
     assert _same(sink.windows(spark).select(*cols), S.impression_window_counts(log).select(*cols))
-    batch_counters = S.frequency_counters(S.impression_window_counts(log))
+
+
+def changes_by_hand(windows, latest, ttl=86_400_000):
+    """Every change of each counter, from all its windows in order."""
+    out, counters = set(), {}
+    for user, campaign, end, n in sorted(windows, key=lambda w: w[2]):
+        count, last = counters.get((user, campaign), (0, end))
+        if end - last > ttl:
+            out.add((user, campaign, last + ttl, "expired", 0))
+            count = 0
+        counters[user, campaign] = count + n, end
+        out.add((user, campaign, end, "set", count + n))
+    return out | {(*key, last + ttl, "expired", 0) for key, (_, last) in counters.items() if last + ttl < latest}
+
+
+def test_counters_follow_the_stream_across_restarts(spark, sf01):
+    log = read_table(spark, sf01, "impression_log")
+    # More lateness than the log has: every ninth record comes with a later file.
+    place = F.ntile(3).over(Window.orderBy("ingest_ms", "ingest_seq")) + (F.col("ingest_seq") % 9 == 0).cast("int")
+    landing, root = tempfile.mkdtemp(prefix="adflow-topic-"), tempfile.mkdtemp(prefix="adflow-state-")
+    placed = log.withColumn("part", place)
+    for parts in ([1, 2], [3], [4]):
+        for i in parts:
+            placed.where(F.col("part") == i).drop("part").coalesce(1).write.parquet(f"{landing}/part{i}")
+        stream = topic_stream(spark, log.schema, f"{landing}/part*", max_files_per_trigger=1)
+        sink = run_impression_stream(stream, root, f"{root}/_ck")
+        run_counters(spark, root, f"{root}/_counters")
+    changes = counter_history(spark, root)
+    windows = sink.windows(spark)
+    rows = [(r.user_id, r.campaign_id, r.window_end_ms, r["count"]) for r in windows.collect()]
+    got = [(r.user_id, r.campaign_id, r.at_ms, r.change, r["count"]) for r in changes.collect()]
+    expected = changes_by_hand(rows, max(r[2] for r in rows))
+    assert len(got) == len(set(got)) and set(got) == expected
+    assert any(change == "expired" for _, _, _, change, _ in got)
     c = ["user_id", "campaign_id", "count", "last_write_ms", "resets"]
-    assert _same(sink.state(spark, "counters").select(*c), batch_counters.select(*c))
+    assert set(current_counters(changes).select(*c).collect()) == set(S.frequency_counters(windows).select(*c).collect())
 
 
 def test_stream_auction_equals_batch(spark, sf001):

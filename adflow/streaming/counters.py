@@ -26,6 +26,7 @@ STATE = (
     "count long, last_ms long, resets int, expired boolean, "
     "ends array<long>, counts array<long>, firsts array<long>, categories array<string>"
 )
+CHANGE = ["at_ms", "change", "count", "category", "resets", "since_ms"]
 CHANGES = "user_id string, campaign_id string, at_ms long, change string, count long, category string, resets int, since_ms long"
 
 
@@ -43,7 +44,7 @@ def counter_changes(ttl_ms: int, settled_ms: int):
             if expired:  # and no late window came: nothing is left to know
                 state.remove()
                 return
-            rows.append((due, "expired", 0, None, None, due))
+            rows.append((due, "expired", 0, None, resets, due))
             state.update((count, last, resets, True, *lists))
             state.setTimeoutTimestamp(max(due + settled_ms - 1, state.getCurrentWatermarkMs() + 1))
         else:
@@ -59,7 +60,7 @@ def counter_changes(ttl_ms: int, settled_ms: int):
                 n, (first, category) = windows[end]
                 if at is not None and end - at > ttl_ms:
                     if end >= since and not (expired and at + ttl_ms < since):
-                        rows.append((at + ttl_ms, "expired", 0, None, None, since))
+                        rows.append((at + ttl_ms, "expired", 0, None, lives, since))
                     total, lives = 0, lives + 1
                 total, at = total + n, end
                 if end >= since:
@@ -70,10 +71,9 @@ def counter_changes(ttl_ms: int, settled_ms: int):
                     open_.append((end, n, first, category))
             state.update((count, last, resets, False, *(list(c) for c in zip(*open_, strict=True))) if open_ else (count, last, resets, False, [], [], [], []))
             state.setTimeoutTimestamp(max(at + ttl_ms - 1, state.getCurrentWatermarkMs() + 1))
-        out = pd.DataFrame(rows, columns=["at_ms", "change", "count", "category", "resets", "since_ms"])
-        out.insert(0, "campaign_id", key[1])
-        out.insert(0, "user_id", key[0])
-        yield out.astype({"resets": "Int32"})
+        if rows:
+            columns = dict(zip(CHANGE, zip(*rows, strict=True), strict=True))
+            yield pd.DataFrame({"user_id": [key[0]] * len(rows), "campaign_id": key[1], **columns})
 
     return update
 

@@ -3,7 +3,7 @@
 import pytest
 
 from adflow.plans import auctions, event_jobs, inventory_jobs, report_jobs, state_jobs, telemetry_jobs
-from adflow.plans.oracles import statements
+from adflow.plans.oracles import LISTINGS, statement, statements
 from tests.helpers import assert_same_rows
 
 MODULES = [auctions, event_jobs, inventory_jobs, report_jobs, state_jobs, telemetry_jobs]
@@ -24,3 +24,8 @@ def test_job_matches_statement(spark, sf01, name):
 @pytest.mark.parametrize("name", ["auction_decisions", "late_event_labels", "impression_window_counts", "win_history"])
 def test_job_matches_statement_on_odd_rows(spark, odd, name):
     assert_same_rows(_job(name)(spark, odd), statements()[name], odd)
+
+
+@pytest.mark.parametrize("name", LISTINGS)
+def test_listing_matches_statement(spark, sf001, name):
+    assert_same_rows(_job(name)(spark, sf001), statement(name), sf001)

@@ -26,17 +26,20 @@ _NAMES = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 # Elements whose content is never text of the page.
-SILENT = {"script", "style", "title", "noscript", "template", "textarea", "select", "button", "svg", "iframe", "object", "math", "canvas", "video", "audio"}
+SILENT = {"script", "style", "title", "noscript", "template", "textarea", "select", "button", "svg", "iframe", "object", "annotation", "canvas", "video", "audio"}
+# Those of them that take all that follows if they are never closed; without an end tag the others hide nothing.
+RAW = {"script", "style", "title", "textarea", "iframe"}
 # Elements that stay inside the line they stand in; all others begin and end blocks.
 INLINE = set(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark meter nobr output q rp rt "
-    "ruby s samp small span strike strong sub sup time tt u var wbr".split()
+    "ruby s samp small span strike strong sub sup time tt u var wbr "
+    "math semantics mrow mi mn mo ms mtext mspace mstyle mfrac msqrt mroot msub msup msubsup munder mover munderover mpadded".split()
 )
 VOID = {"area", "base", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr", "br"}
 # Elements that end an open paragraph, item or cell of the same kind when they begin.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 # Evidence for (above 0) or against content that an element gives to all blocks in it.
-BY_TAG = {"article": 4.0, "main": 3.0, "nav": -8.0, "footer": -8.0, "aside": -8.0, "form": -8.0, "menu": -8.0, "dialog": -8.0, "header": -4.0}
+BY_TAG = {"article": 4.0, "main": 3.0, "nav": -8.0, "footer": -8.0, "aside": -8.0, "menu": -8.0, "dialog": -8.0, "header": -4.0}
 BY_WORD = dict.fromkeys(
     "ad ads advert advertisement adverts advertising sponsor sponsored promo promotion banner cookie cookies consent gdpr notice "
     "popup modal overlay newsletter subscribe signup login menu nav navbar navigation breadcrumb breadcrumbs sidebar footer "
@@ -44,6 +47,8 @@ BY_WORD = dict.fromkeys(
     "widget copyright search complementary contentinfo alert".split(),
     -8.0,
 ) | dict.fromkeys("article content story entry post main".split(), 1.5)
+# Against content too, but often around a whole page.
+FORM = -8.0
 # Words of what readers write, which can be longer than the text they write about.
 DISCUSSION = {"comment", "comments", "reply", "replies", "disqus", "respond"}
 
@@ -59,10 +64,10 @@ class Block:
 
 @dataclass(eq=False)
 class Doubt:
-    """An element whose class, id or role has a word of boilerplate.
+    """A form, or an element whose class, id or role has a word of boilerplate.
 
-    The word can also say what stands beside the text ("has-sidebar") or what it is about
-    ("category-search"). So it doesn't count if the element holds more than ``most`` of all that
+    A form can hold a whole page. A word can also say what stands beside the text ("has-sidebar") or
+    what it is about ("category-search"). So it doesn't count if the element holds more than ``most`` of all that
     would be content without such words. Half is enough around an article or main element, unless
     the word is one of discussion.
     """
@@ -81,6 +86,7 @@ def blocks(html: str) -> list[Block]:
     in_link = False
     stack: list[tuple[str, int, float, tuple[Doubt, ...]]] = [("", 0, 0.0, ())]
     elements = 0
+    unclosed: set[str] = set()
 
     def end_block() -> None:
         nonlocal linked, size, in_link
@@ -106,9 +112,12 @@ def blocks(html: str) -> list[Block]:
         if not name:
             continue
         if name in SILENT:
-            if not found[1] and not found[3].endswith("/>"):
+            if not found[1] and not found[3].endswith("/>") and name not in unclosed:
                 end = re.compile(rf"</{re.escape(name)}\b[^>]*(?:>|\Z)", re.I).search(html, at)
-                at = end.end() if end else len(html)
+                if end or name in RAW:
+                    at = end.end() if end else len(html)
+                else:
+                    unclosed.add(name)
             continue
         if name in INLINE:
             if name == "a":
@@ -131,6 +140,8 @@ def blocks(html: str) -> list[Block]:
         if name == "header" and any(tag in ("article", "main") for tag, *_ in stack):
             evidence = 0.0  # a heading of the article, not of the page
         doubts = stack[-1][3]
+        if name == "form":
+            doubts += (Doubt(FORM, False),)
         if name not in ("html", "body"):
             words = {w.lower() for names in _NAMES.findall(found[3]) for w in _WORD.findall("".join(names))}
             said = {BY_WORD[w] for w in words & BY_WORD.keys()}
@@ -164,7 +175,41 @@ def content_score(block: Block) -> float:
 
 
 def minimum_cut(scores: list[float], edges: dict[tuple[int, int], float]) -> list[bool]:
-    """Which nodes the cheapest cut leaves on the side of the source (scores above 0)."""
+    """Which nodes the cheapest cut leaves on the side of the source (scores above 0).
+
+    A node whose score outweighs all its edges is on its own side in any cheapest cut. Its edges then
+    only pull at its neighbours' scores, which may settle them too. What is left falls into parts, and
+    flows are sought in each part alone.
+    """
+    near: list[dict[int, float]] = [{} for _ in scores]
+    for (a, b), weight in edges.items():
+        near[a][b] = near[b][a] = near[a].get(b, 0.0) + weight
+    scores, side, waiting = list(scores), [False] * len(scores), list(range(len(scores)))
+    open_ = set(waiting)
+    while waiting:
+        k = waiting.pop()
+        if k in open_ and abs(scores[k]) > sum(near[k].values()) + 1e-9:
+            open_.remove(k)
+            side[k] = scores[k] > 0
+            for other, weight in near[k].items():
+                scores[other] += weight if side[k] else -weight
+                del near[other][k]
+                waiting.append(other)
+    while open_:
+        part = [open_.pop()]
+        for k in part:
+            found = near[k].keys() & open_
+            part += found
+            open_ -= found
+        place = {k: i for i, k in enumerate(part)}
+        inside = {(place[a], place[b]): weight for a in part for b, weight in near[a].items() if a < b}
+        for k, content in zip(part, flow_cut([scores[k] for k in part], inside), strict=True):
+            side[k] = content
+    return side
+
+
+def flow_cut(scores: list[float], edges: dict[tuple[int, int], float]) -> list[bool]:
+    """The same by flows along shortest paths, in time up to the square of the nodes."""
     n = len(scores)
     source, sink = n, n + 1
     room: list[dict[int, float]] = [{} for _ in range(n + 2)]

@@ -187,3 +187,28 @@ def test_toxicity_without_examples(spark):
 
 def test_word_pattern_reads_all_white_space():
     assert re.fullmatch(r"[\x20\x09-\x0D]+", " \t\n\v\f\r") and quality.WHITE == " \t\n\v\f\r"
+
+
+def test_cut_by_parts_is_the_cheapest():
+    rng = random.Random(6)
+    for _ in range(300):
+        n = rng.randint(1, 9)
+        scores = [rng.choice([-3.0, -1.0, -0.4, 0.3, 0.9, 2.5]) + rng.random() / 100 for _ in range(n)]
+        edges = {(a, b): rng.choice([0.3, 0.7, 1.0]) for a in range(n) for b in range(a + 1, n) if rng.random() < 0.4}
+
+        def cost(side):
+            parted = sum(w for (a, b), w in edges.items() if side[a] != side[b])
+            return parted + sum(abs(s) for s, content in zip(scores, side) if content != (s > 0))
+
+        best = min((tuple(bool(m >> k & 1) for k in range(n)) for m in range(1 << n)), key=cost)
+        assert abs(cost(html.minimum_cut(scores, edges)) - cost(best)) < 1e-9
+
+
+def test_no_text_is_lost_to_wrappers_and_open_elements():
+    line = "The harbour wall was built by hand in nine years and still keeps the sea out. "
+    article = f"<article><p>{line * 4}</p></article>"
+    for page in (f"<form id=page><nav>Home About</nav>{article}</form>", f"<nav><button>Menu</nav>{article}", f"<video src=x>{article}<svg>"):
+        assert html.main_text(page) == (line * 4).strip()
+    assert html.main_text(f"{article[:-14]}So <math><mi>a</mi><mo>=</mo><mn>3</mn></math> holds.</p></article>").endswith("So a=3 holds.")
+    cells = "".join(f"<td>{'word ' * (k % 70)}</td>" for k in range(60_000))
+    assert len(html.main_text(f"<article>{article}<table><tr>{cells}</table></article>")) > 1_000_000

@@ -15,8 +15,9 @@ from adflow.functions.columns import window_end
 from adflow.schemas import IMPRESSION_LOG_EVENT_COLUMNS
 from adflow.session import checked_broadcast
 
-# Arrival-time bucket for the distributed running maximum (one minute).
-ARRIVAL_BUCKET_MS = 60_000
+# Arrival-time bucket for the distributed running maximum. A second of the busiest topic fits in a task,
+# and a year has 32 million.
+ARRIVAL_BUCKET_MS = 1_000
 
 
 def impression_records(impression_log: DataFrame) -> DataFrame:
@@ -52,7 +53,6 @@ def prior_max(
         "_bucket",
         F.max("_bmax").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"),
     )
-    carry = checked_broadcast(carry, MAX_BROADCAST_ROWS)
     inner = Window.partitionBy("_bucket").orderBy(arrival, tiebreak).rowsBetween(Window.unboundedPreceding, -1)
     b = b.withColumn("_inner", F.max(value).over(inner))
     return b.join(carry, "_bucket", "left").withColumn(out, F.greatest("_inner", "_carry")).drop(

@@ -10,8 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from adflow.functions.columns import floor_to
-
 STEP_MS = 60_000
 RANGE_MS = 60_000
 

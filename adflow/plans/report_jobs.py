@@ -13,16 +13,16 @@ from adflow.plans.auctions import decisions
 from adflow.operators.inventory import flat_offers, inventory_snapshot
 from adflow.plans.common import inventory_tables, offers, requests
 from adflow.plans.state_jobs import as_of_contexts, as_of_decisions
+from adflow.session import new_path, write_table
 from adflow.sources.inventory_feed import apply_feed
 from adflow.sources.tables import read_table
 
 
 def outcome_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily requests filled, not filled and rejected at ingestion, with the fill rate."""
-    flat = requests(spark, data_dir)
-    d = decisions(spark, data_dir)
-    rejected = flat.filter(~F.col("valid"))
-    return RP.outcome_summary(d, rejected).select("day", "requests", "filled", "no_fill", "error", "fill_rate")
+    parsed = write_table(requests(spark, data_dir), new_path(spark, "parsed_requests"))
+    decided = A.run_auction(R.auction_requests(parsed), offers(spark, data_dir))
+    return RP.outcome_summary(decided, parsed.where("not valid")).select("day", "requests", "filled", "no_fill", "error", "fill_rate")
 
 
 def stage_survival(spark: SparkSession, data_dir: str) -> DataFrame:

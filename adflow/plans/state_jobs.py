@@ -11,7 +11,7 @@ from adflow.operators import requests as R
 from adflow.operators import state as S
 from adflow.operators.allocation import closed_loop_allocation as allocate
 from adflow.operators.asof import with_limits_as_of
-from adflow.plans.common import inventory_tables, offers, requests, snapshot
+from adflow.plans.common import offers, requests, snapshot
 from adflow.schemas import DECISION_COLUMNS
 from adflow.session import new_path, write_table
 from adflow.sources import kv_state as KV

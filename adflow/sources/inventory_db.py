@@ -21,7 +21,7 @@ def campaigns_with_domains(campaigns: DataFrame, advertisers: DataFrame) -> Data
     """Every campaign, active or not, with its advertiser's domain (null if none) and the bid
     as a double; nothing trimmed or re-cased."""
     adv = advertisers.select(F.col("id").alias("_aid"), F.col("domain").alias("advertiser_domain"))
-    j = campaigns.select(*CAMPAIGN_COLUMNS).join(F.broadcast(adv), F.col("advertiser_id") == F.col("_aid"), "left")
+    j = campaigns.select(*CAMPAIGN_COLUMNS).join(adv, F.col("advertiser_id") == F.col("_aid"), "left")
     return j.select(
         "id", "advertiser_id", "advertiser_domain", "category",
         F.col("bid_price").cast("double").alias("bid_price"), "frequency_cap", "active",

@@ -84,14 +84,15 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-#: Capture time of page 0 in epoch seconds; a crawl without times fetched a page each second.
-CRAWL_START = 1_767_225_600
+#: Capture time of page 0 in epoch seconds. A crawl without times fetched a page each second, and began
+#: anew after so many seconds: ids can be of any size.
+CRAWL_START, CRAWL_SECONDS = 1_767_225_600, 1_000_000_000
 
 
 def archive_histories(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write every page to WARC archives, read them back and merge their index."""
     pages = read_table(spark, sf_dir, "pages")
-    timed = pages.select("page_id", "url", "html", (F.lit(CRAWL_START) + F.col("page_id")).alias("captured"))
+    timed = pages.select("page_id", "url", "html", (CRAWL_START + F.pmod("page_id", F.lit(CRAWL_SECONDS))).alias("captured"))
     merged = warc.merge_runs(warc.read_index(warc.write_archives(timed)))
     first = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
     return merged.select(*first, "url_key", "captured", "capture_no", "offset", "length")

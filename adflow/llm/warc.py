@@ -31,8 +31,12 @@ CHUNK = 1 << 20
 INDEX = "url_key string, captured long, page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, file string, offset long, length long"
 
 
-def record_id(page_id: int) -> str:
-    return f"urn:uuid:{uuid.uuid5(uuid.NAMESPACE_OID, str(page_id))}"
+#: The last second that a record's date can name.
+LAST_DATE = 253_402_300_799
+
+
+def record_id(page_id: int | None) -> str:
+    return f"urn:uuid:{uuid.uuid4() if page_id is None else uuid.uuid5(uuid.NAMESPACE_OID, str(page_id))}"
 
 
 def record(headers: dict[str, object], block: bytes) -> bytes:
@@ -42,7 +46,7 @@ def record(headers: dict[str, object], block: bytes) -> bytes:
     return packer.compress(b"\r\n".join(lines) + b"\r\n\r\n" + block + b"\r\n\r\n") + packer.flush()
 
 
-def page_record(page_id: int, url: str, captured: int, payload: bytes, digest: str, refers_to: int | None) -> bytes:
+def page_record(page_id: int | None, url: str, captured: int, payload: bytes, digest: str, refers_to: int | None) -> bytes:
     """A page's response, or a revisit that repeats the HTTP header only."""
     # A line break in a URL would end its header.
     url = re.sub(r"[\r\n]+", "", url)
@@ -54,8 +58,9 @@ def page_record(page_id: int, url: str, captured: int, payload: bytes, digest: s
         "WARC-Target-URI": url,
         "WARC-Payload-Digest": f"sha1:{digest}",
         "Content-Type": "application/http; msgtype=response",
-        "X-Page-ID": page_id,
     }
+    if page_id is not None:
+        headers["X-Page-ID"] = page_id
     if refers_to is None:
         return record(headers, http + payload)
     headers |= {"WARC-Profile": REVISIT_PROFILE, "WARC-Refers-To": f"<{record_id(refers_to)}>", "X-Refers-To-Page-ID": refers_to}
@@ -93,7 +98,8 @@ def write_archives(pages: DataFrame, min_revisit_bytes: int = 1000) -> DataFrame
     pages needs ``page_id`` (integer, distinct), ``url``, ``captured`` (epoch seconds) and
     ``html``; other columns are ignored, whatever their names. Of pages with equal payloads of at
     least ``min_revisit_bytes`` the one with the largest id is a response, and the others revisit
-    it. A null page is an empty payload. The list has one row for each writing task.
+    it. A null page is an empty payload. A page without an id is always a response. Times before 1970,
+    after the year 9999 or missing are taken as the first or last second of that range. The list has one row for each writing task.
     """
     spark = pages.sparkSession
     folder = new_path(spark, "archives")
@@ -101,7 +107,7 @@ def write_archives(pages: DataFrame, min_revisit_bytes: int = 1000) -> DataFrame
     given = pages.select(
         F.col("page_id").cast("long"),
         F.coalesce(F.col("url").cast("string"), F.lit("")).alias("url"),
-        F.coalesce(F.col("captured").cast("long"), F.lit(0)).alias("captured"),
+        F.least(F.greatest(F.col("captured").cast("long"), F.lit(0)), F.lit(LAST_DATE)).alias("captured"),
         payload.alias("payload"),
         F.sha1(payload).alias("digest"),
     )
@@ -144,9 +150,9 @@ def read_index(files: DataFrame) -> DataFrame:
                         if headers["WARC-Type"] == "response" and hashlib.sha1(payload).hexdigest() != digest:
                             raise ValueError(f"the record at {offset} of {path} is damaged")
                         size = int(re.search(rb"Content-Length: (\d+)", http)[1])
-                        other = headers.get("X-Refers-To-Page-ID")
+                        own, other = headers.get("X-Page-ID"), headers.get("X-Refers-To-Page-ID")
                         captured = int(datetime.fromisoformat(headers["WARC-Date"]).timestamp())
-                        lines.append((headers["WARC-Target-URI"], captured, int(headers["X-Page-ID"]), size, digest, headers["WARC-Type"], other and int(other), path, offset, length))
+                        lines.append((headers["WARC-Target-URI"], captured, own and int(own), size, digest, headers["WARC-Type"], other and int(other), path, offset, length))
                         if len(lines) == 5_000:
                             yield _lines(lines)
                             lines = []

@@ -125,6 +125,18 @@ def test_archives_and_their_history(spark):
     assert warc.merge_runs(warc.read_index(warc.write_archives(pages.limit(0)))).count() == 0
 
 
+def test_archives_take_any_id_and_time(spark):
+    text = "<p>same</p>" * 200
+    rows = [(None, text, None), (None, text, -5), (2**62, text, 2**60), (-7, text, 3), (8, None, 4)]
+    pages = spark.createDataFrame(rows, "page_id long, html string, captured long").selectExpr("*", "'http://a.com/' as url")
+    got = warc.merge_runs(warc.read_index(warc.write_archives(pages))).collect()
+    found = sorted(((r.page_id, r.record_type, r.refers_to, r.captured) for r in got), key=repr)
+    last = 253_402_300_799
+    assert found == sorted(
+        [(None, "response", None, 0), (None, "response", None, 0), (2**62, "response", None, last), (-7, "revisit", 2**62, 3), (8, "response", None, 4)], key=repr
+    )
+
+
 def test_captures_are_numbered_across_partitions(spark):
     rows = [(k, "http://a.com/" + ("hot" if k % 10 else f"{k}"), "x", k) for k in range(400)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string, captured long").repartition(3)

@@ -1,5 +1,6 @@
 from adflow.config import Policy
-from adflow.operators.allocation import closed_loop_allocation
+from adflow.operators.allocation import allocation_inputs, closed_loop_allocation
+from adflow.operators.offer_bits import pack_offers
 
 
 def _ctx(spark, rows):
@@ -48,3 +49,16 @@ def test_sliding_history_forgets_after_an_hour(spark):
     slide = {r.log_id: r.outcome for r in closed_loop_allocation(_ctx(spark, rows), offers, Policy(history_mode="sliding")).collect()}
     assert last[2] == "NO_FILL_FREQ_COMPSEP"
     assert slide[2] == "FILLED"
+
+
+def test_requests_travel_without_their_candidates(spark):
+    bids = [(f"k{i}", f"c{i}", "a", "a.com", f"IAB{i}", float(i // 2), 1, 300, 250) for i in range(200)]
+    ctx = _ctx(spark, [(i, f"r{i}", "u", 20_000 * i, 300, 250, 30.0, ["IAB199"], []) for i in range(100)])
+    inputs = allocation_inputs(ctx, pack_offers(_offers(spark, bids)))
+    assert all(len(str(r.asDict())) < 400 for r in inputs.collect())
+    # Each win takes its campaign away, so the bids go down two by two, beginning with the one not blocked.
+    out = closed_loop_allocation(ctx, _offers(spark, bids)).orderBy("log_id").collect()
+    assert [r.winner_price for r in out] == [float((198 - i) // 2) for i in range(100)]
+    assert [r.candidates_after_freq_compsep for r in out] == [199 - i for i in range(100)]
+    assert {(r.candidates_initial, r.candidates_after_blocking) for r in out} == {(200, 199)}
+    assert [r.candidates_after_floor for r in out] == [139 - i for i in range(100)]

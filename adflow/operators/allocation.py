@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 
 from adflow.config import DEFAULT_POLICY, Policy
 from adflow.operators import offer_bits
+from adflow.session import ship_with_tasks
 
 #: What a decision adds to its request.
 DECIDED = {
@@ -194,7 +195,7 @@ def packed_allocation(
 ) -> DataFrame:
     """``closed_loop_allocation`` against offers that ``pack_offers`` stored before, with the winner's
     category and the requests' columns ``keep``."""
-    _ship_with_tasks()
+    ship_with_tasks(__name__, "adflow.config")
     n = partitions or int(contexts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     size, same = offer_bits.join_keys(packed), ["log_id", "user_id", "ts_millis", *keep]
     # User '' has no state, so that its requests can go anywhere.
@@ -208,16 +209,3 @@ def packed_allocation(
     ordered = rows.repartitionById(n, "part").sortWithinPartitions(F.col("place").isNull(), "user_id", "ts_millis", "log_id")
     schema = T.StructType([contexts.schema[c] for c in same] + [T.StructField(c, _TYPES[kind]) for c, kind in DECIDED.items()])
     return ordered.mapInArrow(_decide_partition(policy, size, same), schema)
-
-
-def _ship_with_tasks() -> None:
-    """Serialise this module and the policy by value with the task, so Python workers need no
-    installed copy of the package."""
-    import sys
-
-    from pyspark import cloudpickle
-
-    import adflow.config
-
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    cloudpickle.register_pickle_by_value(adflow.config)

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import importlib
 import tempfile
 import uuid
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +32,13 @@ def work_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def ship_with_tasks(*modules: str) -> None:
+    """Serialise these modules by value with the tasks that use them, so that Python workers need no
+    installed copy of the package."""
+    for name in modules:
+        cloudpickle.register_pickle_by_value(importlib.import_module(name))
+
+
 def new_path(spark: SparkSession, name: str) -> str:
     """A folder under the work root that no earlier run has used."""
     return f"{work_root(spark)}/{name}/{uuid.uuid4().hex}"

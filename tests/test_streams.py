@@ -76,6 +76,18 @@ def test_counters_follow_the_stream_across_restarts(spark, sf01):
     assert set(current_counters(changes).select(*c).collect()) == set(S.frequency_counters(windows).select(*c).collect())
 
 
+def test_counters_share_entries_of_the_state_store(spark, sf001):
+    log = read_table(spark, sf001, "impression_log")
+    landing, root = tempfile.mkdtemp(prefix="adflow-topic-"), tempfile.mkdtemp(prefix="adflow-state-")
+    log.write.parquet(f"{landing}/part0")
+    sink = run_impression_stream(topic_stream(spark, log.schema, f"{landing}/part*"), root, f"{root}/_ck")
+    run_counters(spark, root, f"{root}/_counters", groups=4)
+    assert spark.read.format("statestore").load(f"{root}/_counters").count() <= 4
+    c = ["user_id", "campaign_id", "count", "last_write_ms", "resets"]
+    counters = current_counters(counter_history(spark, root)).select(*c).collect()
+    assert len(counters) > 4 and set(counters) == set(S.frequency_counters(sink.windows(spark)).select(*c).collect())
+
+
 def test_stream_auction_equals_batch(spark, sf001):
     a = state_jobs.stream_auction(spark, sf001)
     b = state_jobs.auction_decisions_with_state(spark, sf001).select(*a.columns)

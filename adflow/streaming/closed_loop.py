@@ -15,7 +15,8 @@ from adflow.config import DEFAULT_POLICY, Policy
 from adflow.operators import auction as A
 from adflow.operators import requests as R
 from adflow.operators import state as S
-from adflow.operators.allocation import closed_loop_allocation
+from adflow.operators.allocation import packed_allocation
+from adflow.operators.offer_bits import pack_offers
 from adflow.session import write_table
 from adflow.sources import bid_requests as BR
 from adflow.streaming.impressions import read_batches
@@ -28,7 +29,7 @@ class ClosedLoopSink:
 
     def __init__(self, root: str, offers: DataFrame, policy: Policy = DEFAULT_POLICY):
         self.root = root.rstrip("/")
-        self.offers = offers
+        self.packed = pack_offers(offers)
         self.policy = policy
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -43,11 +44,9 @@ class ClosedLoopSink:
             again = earlier.drop("batch_id").join(users, "user_id", "left_semi")
             requests = requests.unionByName(again).dropDuplicates(["log_id"])
 
-        decided = closed_loop_allocation(requests, self.offers, self.policy)
-        decided = put("decisions", decided.join(requests.select("log_id", "request_id", "imp_id"), "log_id"))
+        decided = put("decisions", packed_allocation(requests, self.packed, self.policy, keep=["request_id", "imp_id"]))
         put("results", A.auction_result_events(decided))
-        categories = self.offers.select(F.col("creative_id").alias("winner_creative_id"), F.col("category").alias("winner_category"))
-        won = put("impressions", A.impression_events(decided.join(categories, "winner_creative_id")))
+        won = put("impressions", A.impression_events(decided))
         windows = S.window_counts(won.where("user_id <> ''"), self.policy)
         put("counters", S.frequency_counters(windows, self.policy))
         put("history", S.win_history(windows, self.policy))

@@ -1,5 +1,5 @@
 from adflow.config import Policy
-from adflow.operators.allocation import allocation_inputs, closed_loop_allocation
+from adflow.operators.allocation import allocation_inputs, closed_loop_allocation, packed_allocation
 from adflow.operators.offer_bits import pack_offers
 
 
@@ -62,3 +62,10 @@ def test_requests_travel_without_their_candidates(spark):
     assert [r.candidates_after_freq_compsep for r in out] == [199 - i for i in range(100)]
     assert {(r.candidates_initial, r.candidates_after_blocking) for r in out} == {(200, 199)}
     assert [r.candidates_after_floor for r in out] == [139 - i for i in range(100)]
+
+
+def test_decisions_bring_what_events_need(spark):
+    packed = pack_offers(_offers(spark, [("k1", "c1", "a", "a.com", "IAB1", 2.0, 1, 300, 250)]))
+    ctx = _ctx(spark, [(1, "r1", "u", 1000, 300, 250, 0.0, [], []), (2, "r2", "u", 2000, 1, 1, 0.0, [], [])])
+    out = packed_allocation(ctx, packed, keep=["request_id"]).orderBy("log_id")
+    assert [(r.request_id, r.winner_category, r.nbr) for r in out.collect()] == [("r1", "IAB1", None), ("r2", None, 200)]

@@ -137,3 +137,11 @@ def test_stored_state_is_replaced_and_not_counted_twice(spark, sf001):
     state_jobs.frequency_state_roll_forward(spark, sf001, middle)
     state_jobs.advance_state(spark, state_jobs.stored_state(spark), log, as_of)
     assert set(state_jobs.stored_state(spark)[0].collect()) == before
+
+
+def test_counts_of_each_size_are_found_once_for_a_user(spark):
+    state = spark.createDataFrame([("u", {"c1": 1, "c2": 2, "c9": 5}), ("v", None)], "user_id string, freq_counts map<string,int>")
+    offers = spark.createDataFrame([("c1", 300, 250), ("c2", 300, 250), ("c2", 728, 90)], "campaign_id string, width int, height int")
+    found = {r.user_id: {(s.width, s.height): s.counts for s in r.by_size} for r in S.counts_by_size(state, offers).collect()}
+    assert found["u"] == {(300, 250): {"c1": 1, "c2": 2}, (728, 90): {"c2": 2}}
+    assert found["v"] == {(300, 250): None, (728, 90): None}

@@ -84,7 +84,8 @@ def rule_cost_by_site(prices: DataFrame) -> DataFrame:
     prices: ``site_id``, ``price`` and ``without`` (rule and price without it); null prices aren't fills.
     """
     paid, free = F.col("price"), F.col("off.price")
-    each = prices.select("site_id", "price", F.explode("without").alias("off"))
+    # No price list is empty. With a plain explode Spark tests that first, and for it decides every request twice.
+    each = prices.select("site_id", "price", F.explode_outer("without").alias("off"))
     return each.groupBy("site_id", F.col("off.rule").alias("rule")).agg(
         F.count("*").alias("requests"),
         F.count_if(paid.isNull() & free.isNotNull()).alias("extra_fills"),

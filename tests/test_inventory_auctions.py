@@ -71,6 +71,15 @@ def test_counts_and_winners_follow_the_stages(spark):
     assert rows[2].survivors == [130, 130, 0, 0] and rows[2].winner_creative_id is None
 
 
+def test_a_request_is_priced_and_searched_once(spark):
+    packed = offer_bits.pack_offers(spark.createDataFrame([("k", "c", "a", "d.com", "IAB1", 2.0, 1, 300, 250)], OFFERS))
+    asked = spark.createDataFrame([(1, "u", "s", 300, 250, 1.0, [], [], [], [])], CONTEXTS)
+    plan = lambda df: df._jdf.queryExecution().optimizedPlan().toString()
+    assert "Filter (size(" not in plan(RP.rule_cost_by_site(offer_bits.prices_without_rules(asked, packed)))
+    assert plan(offer_bits.stage_sets(asked, packed, True).select("stage_3")).count(str(1 << 29)) == 1
+
+
+
 WINDOWS = "user_id string, campaign_id string, category string, count long, window_end_ms long"
 
 

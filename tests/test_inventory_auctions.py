@@ -71,6 +71,29 @@ def test_counts_and_winners_follow_the_stages(spark):
     assert rows[2].survivors == [130, 130, 0, 0] and rows[2].winner_creative_id is None
 
 
+def test_limits_of_busy_users_travel_as_sets(spark):
+    rng, second = random.Random(7), 1000
+    offers = [(f"k{i}", f"c{i}", "a", "d.com", f"IAB{i % 9}", i % 13 + 1.0, 2, 300, 250 if i % 3 else 600) for i in range(140)]
+    lasts = lambda: rng.choice([asof.FOREVER, rng.randint(150, 400) * second])
+    ranges = [("busy", f"c{i}", None, i * second, lasts()) for i in range(100)] + [("calm", "c1", None, 0, 9 * second)]
+    ranges += [(user, None, f"IAB{k}", k * 50 * second, lasts()) for user in ("busy", "calm") for k in range(3)]
+    ranges = spark.createDataFrame(ranges, "user_id string, campaign_id string, category string, from_ms long, until_ms long")
+    requests = [
+        (i, rng.choice(["busy", "busy", "calm", "new"]), "s", i * second, 300, rng.choice([250, 600, 1]), rng.choice([0.0, 5.5]), ["IAB8"], [])
+        for i in range(420)
+    ]
+    asked = spark.createDataFrame(
+        requests, "log_id long, user_id string, site_id string, ts_millis long, banner_w int, banner_h int, bidfloor double, "
+        "bcat array<string>, badv array<string>",
+    )
+    packed = offer_bits.pack_offers(spark.createDataFrame(offers, OFFERS))
+    named, sets = asof.with_limits(asked, ranges, piece=8), asof.with_limits(asked, ranges, piece=8, packed=packed)
+    most = lambda df: df.agg(F.max(F.size("capped_campaigns"))).first()[0]
+    assert most(named) > 50 and most(sets) <= 8
+    for decide in (lambda df: offer_bits.decide(df, packed, True, 42), lambda df: offer_bits.prices_without_rules(df, packed)):
+        assert sorted(map(str, decide(sets).collect())) == sorted(map(str, decide(named).collect()))
+
+
 def test_a_request_is_priced_and_searched_once(spark):
     packed = offer_bits.pack_offers(spark.createDataFrame([("k", "c", "a", "d.com", "IAB1", 2.0, 1, 300, 250)], OFFERS))
     asked = spark.createDataFrame([(1, "u", "s", 300, 250, 1.0, [], [], [], [])], CONTEXTS)

@@ -31,8 +31,11 @@ MIDNIGHT_MS = 1_772_496_000_000
 def rule_cost_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each auction rule costs each publisher site, in fills and revenue."""
     contexts = R.auction_requests(requests(spark, data_dir))
-    contexts = as_of_contexts(spark, contexts, read_table(spark, data_dir, "impression_log"), snapshot(spark, data_dir))
-    return RP.rule_cost_by_site(prices_without_rules(contexts, pack_offers(offers(spark, data_dir))))
+    packed = pack_offers(offers(spark, data_dir))
+    contexts = as_of_contexts(
+        spark, contexts, read_table(spark, data_dir, "impression_log"), snapshot(spark, data_dir), packed=packed
+    )
+    return RP.rule_cost_by_site(prices_without_rules(contexts, packed))
 
 
 def auctions_under_inventory_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,8 +58,9 @@ def auctions_under_inventory_changes(spark: SparkSession, data_dir: str) -> Data
 
     live = F.array(*(F.when(F.col("ts_millis") >= FEED_START_MS + b * FEED_EVERY_MS, b) for b in batches), F.lit(STORED))
     contexts = R.auction_requests(requests(spark, data_dir)).withColumn("inventory_version", F.array_max(live))
-    contexts = dealt_by_request(with_limits_as_of(contexts, windows, caps, DEFAULT_POLICY))
-    decided = A.run_auction(contexts, INV.offers_by_batch(tables, [STORED, *batches]), with_state=True, seed=DEFAULT_POLICY.seed)
+    packed = pack_offers(INV.offers_by_batch(tables, [STORED, *batches]))
+    contexts = dealt_by_request(with_limits_as_of(contexts, windows, caps, DEFAULT_POLICY, packed=packed))
+    decided = A.run_packed_auction(contexts, packed, with_state=True, seed=DEFAULT_POLICY.seed)
     batch = F.when(F.col("inventory_version") != STORED, F.col("inventory_version")).cast("int").alias("batch_id")
     return decided.select(*AS_OF_COLUMNS, batch)
 
@@ -74,6 +78,7 @@ def nightly_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     counters, history, _ = stored_state(spark)
     limits = stored_limits(counters, history, snap.select("campaign_id", "frequency_cap"))
     contexts = R.auction_requests(requests(spark, data_dir)).where(F.col("ts_millis") >= MIDNIGHT_MS)
-    contexts = dealt_by_request(with_limits(contexts, limits))
-    decided = A.run_auction(contexts, INV.flat_offers(snap), with_state=True, seed=DEFAULT_POLICY.seed)
+    packed = pack_offers(INV.flat_offers(snap))
+    contexts = dealt_by_request(with_limits(contexts, limits, packed=packed))
+    decided = A.run_packed_auction(contexts, packed, with_state=True, seed=DEFAULT_POLICY.seed)
     return decided.select(*AS_OF_COLUMNS)

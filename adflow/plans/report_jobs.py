@@ -110,5 +110,6 @@ def new_campaign_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     unknown = new.where("not advertiser_known").select(F.col("campaign_id").alias("id"))
     snapshot = inventory_snapshot(advertisers, campaigns.join(unknown, "id", "left_anti"), creatives)
     contexts = R.auction_requests(requests(spark, data_dir))
-    contexts = as_of_contexts(spark, contexts, read_table(spark, data_dir, "impression_log"), snapshot)
-    return A.campaign_forecast(contexts, flat_offers(snapshot), new)
+    packed = A.pack_campaigns(flat_offers(snapshot))
+    contexts = as_of_contexts(spark, contexts, read_table(spark, data_dir, "impression_log"), snapshot, packed=packed)
+    return A.packed_forecast(contexts, packed, new)

@@ -104,11 +104,12 @@ def impression_events_emit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bid_response_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bid responses as JSON lines text files; returns the exported rows."""
+    """Bid responses as JSON lines text files, zipped since most of a line is markup that many repeat;
+    returns the exported rows."""
     _, _, creatives = inventory_tables(spark, data_dir)
     resp = A.bid_responses(decisions(spark, data_dir), creatives)
     stored = write_table(resp, new_path(spark, "bid_response_index"))
-    stored.select("json").write.text(new_path(spark, "bid_responses"))
+    stored.select("json").write.text(new_path(spark, "bid_responses"), compression="gzip")
     return stored
 
 

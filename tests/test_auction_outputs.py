@@ -4,7 +4,7 @@ import json
 
 from adflow.operators import auction as A
 from adflow.operators import state as S
-from adflow.plans import state_jobs
+from adflow.plans import auctions, state_jobs
 
 
 def test_bid_responses_name_the_winner_and_omit_what_is_empty(spark):
@@ -55,3 +55,11 @@ def test_lookup_before_an_auction(spark, tmp_path):
     got = {r.log_id: (r.user_id, r.freq_counts, r.recent_categories, r.state_available) for r in state_jobs.enrich_for_auction(spark, str(tmp_path)).collect()}
     known = ("u", {"c1": 5}, ["IAB9"], True)
     assert got == {1: known, 2: ("", {}, [], False), 3: ("anonymous", {}, [], True), 4: known}
+
+
+def test_exported_responses_are_zipped_lines(spark, sf001, tmp_path, monkeypatch):
+    monkeypatch.setattr(auctions, "new_path", lambda _, name: f"{tmp_path}/{name}")
+    lines = [r.json for r in auctions.bid_response_export(spark, sf001).collect()]
+    assert sorted(r.value for r in spark.read.text(f"{tmp_path}/bid_responses").collect()) == sorted(lines)
+    files = list((tmp_path / "bid_responses").glob("part-*"))
+    assert sum(f.stat().st_size for f in files) < sum(map(len, lines)) / 2
